@@ -1,0 +1,122 @@
+"""Continuously updated reports.
+
+A streaming aggregation keeps running totals per key in Spark's checkpointed
+state and, after each micro-batch, emits the totals that changed (update
+mode).  Each micro-batch appends those rows, tagged with its batch id, to an
+updates folder.  The current report is read from that folder: the latest
+total of every key, ranked as the batch report ranks it.
+
+Replaying a micro-batch after a failure writes the same totals under the
+same batch id, so a replay can never change the answer; a restart resumes
+from the checkpoint without losing or repeating lines.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tradewind.operators.aggregates import weight_total
+from tradewind.operators.lines import lines_as_trades
+from tradewind.operators.ranking import sort_by_key, top_one, top_one_per_group
+from tradewind.schema import TOTAL_WEIGHT, TRANSACTIONS
+from tradewind.session import path_exists
+from tradewind.streaming.line_stream import dedup_deliveries
+
+
+class RunningReport:
+    """A report kept up to date from a stream of landed lines.
+
+    ``keys`` are the grouping columns of the running totals, ``measure`` is
+    ``'transactions'`` (line count) or ``'total_weight'`` (summed weight, bad
+    weights counted as missing), and ``finish`` turns the latest totals into
+    the report.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        measure: str,
+        finish: Callable[[DataFrame], DataFrame],
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.updates_path = f"{self.path}/updates"
+        self.checkpoint_path = f"{self.path}/checkpoint"
+        self.keys = list(keys)
+        self.measure = measure
+        self.finish = finish
+
+    def totals_stream(self, lines: DataFrame) -> DataFrame:
+        trades = lines_as_trades(dedup_deliveries(lines), on_bad="null")
+        key_cols = [F.coalesce(F.col(k), F.lit("")).alias(k) for k in self.keys]
+        if self.measure == TRANSACTIONS:
+            agg = F.count(F.lit(1)).alias(TRANSACTIONS)
+        else:
+            agg = weight_total("weight").alias(TOTAL_WEIGHT)
+        return trades.groupBy(*key_cols).agg(agg)
+
+    def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Starts the running aggregation over the streaming ``lines``."""
+        updates_path = self.updates_path
+
+        def append_updates(batch: DataFrame, batch_id: int) -> None:
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
+                "append"
+            ).parquet(updates_path)
+
+        writer = (
+            self.totals_stream(lines)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", self.checkpoint_path)
+            .foreachBatch(append_updates)
+        )
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
+
+    def latest_totals(self) -> DataFrame:
+        """The latest running total of every key seen so far."""
+        if not path_exists(self.spark, self.updates_path):
+            schema = ", ".join(f"`{k}` string" for k in self.keys)
+            return self.spark.createDataFrame([], f"{schema}, `{self.measure}` bigint")
+        updates = self.spark.read.parquet(self.updates_path)
+        return updates.groupBy(*self.keys).agg(
+            F.max_by(self.measure, "batch_id").alias(self.measure)
+        )
+
+    def current(self) -> DataFrame:
+        """The report as of the last completed micro-batch."""
+        return self.finish(self.latest_totals())
+
+
+def transactions_per_year_report(spark: SparkSession, path: str) -> RunningReport:
+    return RunningReport(
+        spark, path, ["year"], TRANSACTIONS, lambda t: sort_by_key(t, "year")
+    )
+
+
+def top_country_report(spark: SparkSession, path: str) -> RunningReport:
+    return RunningReport(
+        spark, path, ["country"], TRANSACTIONS,
+        lambda t: top_one(t, "country", TRANSACTIONS),
+    )
+
+
+def top_commodity_report(spark: SparkSession, path: str) -> RunningReport:
+    return RunningReport(
+        spark, path, ["commodity"], TRANSACTIONS,
+        lambda t: top_one(t, "commodity", TRANSACTIONS),
+    )
+
+
+def heaviest_commodity_per_year_report(spark: SparkSession, path: str) -> RunningReport:
+    return RunningReport(
+        spark, path, ["year", "commodity"], TOTAL_WEIGHT,
+        lambda t: sort_by_key(top_one_per_group(t, "year", "commodity", TOTAL_WEIGHT), "year"),
+    )
