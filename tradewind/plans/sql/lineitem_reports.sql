@@ -58,7 +58,8 @@ SELECT 'heaviest_commodity' AS report, commodity AS key, CAST(NULL AS VARCHAR) A
 UNION ALL
 SELECT 'heaviest_commodity_per_year', year, CASE WHEN w > 0 THEN commodity ELSE '' END,
        CASE WHEN w > 0 THEN w ELSE 0 END FROM (
-  SELECT coalesce(year, '') AS year, coalesce(commodity, '') AS commodity, CAST(sum(weight) AS BIGINT) AS w
-  FROM trades GROUP BY 1, 2
+  SELECT year, commodity, w FROM (
+    SELECT coalesce(year, '') AS year, coalesce(commodity, '') AS commodity, CAST(sum(weight) AS BIGINT) AS w
+    FROM trades GROUP BY 1, 2)
   QUALIFY row_number() OVER (PARTITION BY year ORDER BY w DESC NULLS LAST, commodity) = 1
 )

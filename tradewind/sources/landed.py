@@ -2,7 +2,9 @@
 
 A landing folder holds text files, plain or compressed, possibly in nested
 folders.  Lines end at ``\\n`` only: a carriage return before it is part of the
-line's text (and so of its last field), exactly as delivered.
+line's text (and so of its last field), exactly as delivered.  Hadoop's line
+reader drops a UTF-8 byte-order mark at the very start of a file (it marks the
+file's encoding, not data); one anywhere else stays in the text.
 """
 
 from __future__ import annotations
