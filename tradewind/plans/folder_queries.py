@@ -69,6 +69,7 @@ def parse_damaged_lineitem_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lineitem_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight reports over the stand-in trades, in one pass over the joins."""
     return lineitem.lineitem_reports(lineitem.read_stand_in_trades(spark, folder))
 
 

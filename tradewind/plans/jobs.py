@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.labels import winner_label
+from tradewind.functions.labels import report_line, winner_label
 from tradewind.operators.lines import lines_as_trades
 from tradewind.plans import reports
 from tradewind.schema import DEFAULT_COUNTRY, DEFAULT_YEAR, TOTAL_WEIGHT, TRANSACTIONS
@@ -130,19 +130,31 @@ def all_reports_job(
     year: str = DEFAULT_YEAR,
     on_bad: str = "error",
 ) -> DataFrame:
-    """All eight reports from one reading of the input, each in ``output/<report>``.
+    """All eight reports from one reading of the input, each in ``output/report=<name>``.
 
-    Returns ``(report, key, detail, value)``.  The eight reports are roll-ups of
-    one shared aggregate, computed and kept before anything is written.
+    Returns ``(report, key, detail, value)``.  All eight reports come from one
+    scan of the input (see :func:`tradewind.plans.reports.all_reports`); the
+    small result is kept, and one partitioned write then produces all eight
+    report folders, each one file of ``key<TAB>value`` lines in key order.
     """
     _refuse_existing(spark, output_path)
     trades = lines_as_trades(read_landed_lines(spark, input_path), on_bad=on_bad)
     result = _settle(reports.all_reports(trades, country, year))
-    for name in reports.REPORT_NAMES:
-        rows = result.where(F.col("report") == F.lit(name))
-        if name == "heaviest_commodity_per_year":
-            value = winner_label("detail", "value")
-        else:
-            value = F.col("value")
-        write_report(rows, f"{output_path.rstrip('/')}/{name}", "key", value)
+    per_year = F.col("report") == F.lit("heaviest_commodity_per_year")
+    value = F.when(per_year, winner_label("detail", "value")).otherwise(
+        F.col("value").cast("string")
+    )
+    (
+        result.select(
+            "report",
+            F.coalesce(F.col("key"), F.lit("")).alias("_key"),
+            report_line("key", value).alias("line"),
+        )
+        .repartition(1)
+        .sortWithinPartitions("report", "_key")
+        .select("report", "line")
+        .write.partitionBy("report")
+        .option("lineSep", "\n")
+        .text(output_path)
+    )
     return result

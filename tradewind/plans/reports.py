@@ -9,7 +9,7 @@ smallest key, ``('', 0)`` when nothing is positive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.labels import winner_label
@@ -187,66 +187,95 @@ REPORT_KEYS = {
 }
 
 
-def trade_grain(trades: DataFrame) -> DataFrame:
-    """``(country, year, commodity, n, w)``: counts and weight totals at the finest grain.
-
-    Every report is a roll-up of this table, so one scan and one shuffle feed
-    all eight; the grain is far smaller than the input.
-    """
-    keys = [F.coalesce(F.col(k), F.lit("")).alias(k) for k in ("country", "year", "commodity")]
-    return trades.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), weight_total("weight").alias("w")
-    )
-
-
-def _counts(grain: DataFrame, *keys: str) -> DataFrame:
-    return grain.groupBy(*keys).agg(F.sum("n").alias(TRANSACTIONS))
-
-
-def _weights(grain: DataFrame, *keys: str) -> DataFrame:
-    return grain.groupBy(*keys).agg(weight_total("w").alias(TOTAL_WEIGHT))
-
-
-def _as_rows(report: str, df: DataFrame, key: str, value: str, detail: str | None = None) -> DataFrame:
-    return df.select(
+def _report_rows(report: str, group: Column, key: Column, measure: Column) -> Column:
+    return F.struct(
         F.lit(report).alias("report"),
-        F.col(key).alias("key"),
-        (F.col(detail) if detail else F.lit(None).cast("string")).alias("detail"),
-        F.col(value).cast("bigint").alias("value"),
+        group.cast("string").alias("group"),
+        key.cast("string").alias("key"),
+        measure.cast("bigint").alias("measure"),
     )
 
 
 def all_reports(
     trades: DataFrame, country: str = DEFAULT_COUNTRY, year: str = DEFAULT_YEAR
 ) -> DataFrame:
-    """The eight reports as one table ``(report, key, detail, value)``.
-
-    ``key`` is the report's first column, ``detail`` the commodity of
-    ``heaviest_commodity_per_year`` (NULL elsewhere), ``value`` the measure.
-    All eight are roll-ups of one :func:`trade_grain`, whose shuffle Spark
-    reuses across the branches.
+    """The eight reports in one pass, as ``(report, key, detail, value)``.
+
+    ``key`` is the report's first column (country, commodity or year),
+    ``detail`` the winning commodity of ``heaviest_commodity_per_year`` (NULL
+    elsewhere) and ``value`` the measure.
+
+    One aggregate with four grouping sets — country, year, commodity, and year
+    with commodity — computes every measure, the filtered counts as
+    conditional counts, so the input is scanned and shuffled once.  Its rows
+    are unfolded into ``(report, group, key, measure)`` candidates and one
+    ``row_number()`` window keeps each report group's winner; Spark limits
+    every partition to its local winners before that shuffle, so a global
+    report's single group stays small.
     """
-    grain = trade_grain(trades)
-    in_country = grain.where(F.col("country") == F.lit(country))
-    in_year = grain.where(F.col("year") == F.lit(year))
-    in_both = in_country.where(F.col("year") == F.lit(year))
-    parts = [
-        _as_rows("top_country", top_one(_counts(grain, "country"), "country", TRANSACTIONS), "country", TRANSACTIONS),
-        _as_rows("top_commodity_in_country", top_one(_counts(in_country, "commodity"), "commodity", TRANSACTIONS), "commodity", TRANSACTIONS),
-        _as_rows("transactions_per_year", _counts(grain, "year"), "year", TRANSACTIONS),
-        _as_rows("top_commodity", top_one(_counts(grain, "commodity"), "commodity", TRANSACTIONS), "commodity", TRANSACTIONS),
-        _as_rows("top_commodity_in_year", top_one(_counts(in_year, "commodity"), "commodity", TRANSACTIONS), "commodity", TRANSACTIONS),
-        _as_rows("top_commodity_in_country_year", top_one(_counts(in_both, "commodity"), "commodity", TRANSACTIONS), "commodity", TRANSACTIONS),
-        _as_rows("heaviest_commodity", top_one(_weights(grain, "commodity"), "commodity", TOTAL_WEIGHT), "commodity", TOTAL_WEIGHT),
-        _as_rows(
-            "heaviest_commodity_per_year",
-            top_one_per_group(_weights(grain, "year", "commodity"), "year", "commodity", TOTAL_WEIGHT),
-            "year",
-            TOTAL_WEIGHT,
-            detail="commodity",
+    keys = [F.coalesce(F.col(k), F.lit("")).alias(k) for k in ("country", "year", "commodity")]
+    in_country = F.col("country") == F.lit(country)
+    in_year = F.col("year") == F.lit(year)
+    totals = (
+        trades.select(*keys, "weight")
+        .groupingSets(
+            [["country"], ["year"], ["commodity"], ["year", "commodity"]],
+            "country", "year", "commodity",
+        )
+        .agg(
+            F.grouping_id().alias("gid"),
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(in_country, 1)).alias("n_country"),
+            F.count(F.when(in_year, 1)).alias("n_year"),
+            F.count(F.when(in_country & in_year, 1)).alias("n_both"),
+            weight_total("weight").alias("w"),
+        )
+    )
+    # grouping_id() bits are (country, year, commodity); a set bit means "rolled up".
+    no_group = F.lit("")
+    candidates = F.when(
+        F.col("gid") == 3,
+        F.array(_report_rows("top_country", no_group, F.col("country"), F.col("n"))),
+    ).when(
+        F.col("gid") == 5,
+        F.array(_report_rows("transactions_per_year", F.col("year"), F.col("year"), F.col("n"))),
+    ).when(
+        F.col("gid") == 6,
+        F.array(
+            _report_rows("top_commodity_in_country", no_group, F.col("commodity"), F.col("n_country")),
+            _report_rows("top_commodity", no_group, F.col("commodity"), F.col("n")),
+            _report_rows("top_commodity_in_year", no_group, F.col("commodity"), F.col("n_year")),
+            _report_rows("top_commodity_in_country_year", no_group, F.col("commodity"), F.col("n_both")),
+            _report_rows("heaviest_commodity", no_group, F.col("commodity"), F.col("w")),
         ),
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    ).when(
+        F.col("gid") == 4,
+        F.array(
+            _report_rows("heaviest_commodity_per_year", F.col("year"), F.col("commodity"), F.col("w"))
+        ),
+    )
+    unfolded = totals.select(F.explode(candidates).alias("c")).select("c.*")
+    global_reports = [name for name in REPORT_NAMES if name not in ("transactions_per_year", "heaviest_commodity_per_year")]
+    seeds = trades.sparkSession.createDataFrame(
+        [(name, "", "", 0) for name in global_reports],
+        "report string, group string, key string, measure bigint",
+    )
+    order = Window.partitionBy("report", "group").orderBy(
+        F.col("measure").desc_nulls_last(), F.col("key").asc()
+    )
+    winners = (
+        unfolded.unionByName(seeds)
+        .withColumn("_rank", F.row_number().over(order))
+        .where(F.col("_rank") == 1)
+    )
+    positive = F.col("measure") > 0
+    winner = F.when(positive, F.col("key")).otherwise(F.lit(""))
+    per_year = F.col("report") == F.lit("heaviest_commodity_per_year")
+    return winners.select(
+        "report",
+        F.when(per_year | (F.col("report") == "transactions_per_year"), F.col("group"))
+        .otherwise(winner)
+        .alias("key"),
+        F.when(per_year, winner).alias("detail"),
+        F.when(positive, F.col("measure")).otherwise(F.lit(0).cast("bigint")).alias("value"),
+    )
