@@ -70,9 +70,7 @@ def heaviest_commodity_per_year(trades: DataFrame) -> DataFrame:
     Every year appears, also one whose weights are all missing: ``(year, '', 0)``.
     """
     totals = weight_by(trades, "year", "commodity")
-    return sort_by_key(
-        top_one_per_group(totals, "year", "commodity", TOTAL_WEIGHT), "year"
-    )
+    return top_one_per_group(totals, "year", "commodity", TOTAL_WEIGHT)
 
 
 # ------------------------------------------------------- more winners and groupings

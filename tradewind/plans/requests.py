@@ -10,7 +10,7 @@ the number of requests, never with their product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.operators.ranking import top_one_per_group
@@ -23,13 +23,21 @@ REQUEST_REPORTS = {
     "top_commodity_in_country_year": ["country", "year"],
 }
 
+# grouping_id() of each report's grouping set over (country, year, commodity):
+# a set bit marks a rolled-up column.
+_GROUPING_IDS = {
+    "top_commodity_in_country": 2,
+    "top_commodity_in_year": 4,
+    "top_commodity_in_country_year": 0,
+}
+
 
-def _winners(grain: DataFrame, groups: list[str]) -> DataFrame:
-    present = grain
-    for g in groups:
-        present = present.where(F.col(g).isNotNull())
-    counts = present.groupBy(*groups, "commodity").agg(F.sum("n").alias(TRANSACTIONS))
-    return top_one_per_group(counts, groups, "commodity", TRANSACTIONS)
+def _param(report: Column, name: str, value: Column) -> Column:
+    """The value a request or winner is matched on for parameter ``name``:
+    the value itself where the report takes the parameter, ``''`` elsewhere
+    (so that it always matches).  NULL stays NULL and so never matches."""
+    takes = [r for r, params in REQUEST_REPORTS.items() if name in params]
+    return F.when(report.isin(takes), value).otherwise(F.lit(""))
 
 
 def requested_reports(requests: DataFrame, trades: DataFrame) -> DataFrame:
@@ -38,32 +46,44 @@ def requested_reports(requests: DataFrame, trades: DataFrame) -> DataFrame:
     Parameters match exactly as typed; a needed parameter that is NULL, or a
     country or year without records, gives ``('', 0)``.  A record with a NULL
     country or year never matches a parameter.
+
+    One aggregate with three grouping sets — (country, commodity), (year,
+    commodity) and (country, year, commodity) — counts every group in a
+    single scan; one ``row_number()`` window keeps each group's winner; one
+    join hands every request its group's winner.
     """
-    grain = trades.groupBy(
-        "country", "year", F.coalesce(F.col("commodity"), F.lit("")).alias("commodity")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    answers = []
-    for report, params in REQUEST_REPORTS.items():
-        winners = _winners(grain, params)
-        asked = requests.where(F.col("report") == F.lit(report)).select(
-            "request_id", "report", *params
+    counts = (
+        trades.select(
+            "country", "year", F.coalesce(F.col("commodity"), F.lit("")).alias("commodity")
         )
-        answers.append(
-            asked.join(winners, params, "left").select(
-                "request_id",
-                "report",
-                F.coalesce(F.col("commodity"), F.lit("")).alias("commodity"),
-                F.coalesce(F.col(TRANSACTIONS), F.lit(0).cast("bigint")).alias(TRANSACTIONS),
-            )
+        .groupingSets(
+            [["country", "commodity"], ["year", "commodity"], ["country", "year", "commodity"]],
+            "country", "year", "commodity",
         )
-    known = F.col("report").isin(list(REQUEST_REPORTS))
-    unknown = requests.where(~known | F.col("report").isNull()).select(
+        .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias(TRANSACTIONS))
+    )
+    report = F.lit(None).cast("string")
+    for name, gid in _GROUPING_IDS.items():
+        report = F.when(F.col("gid") == gid, F.lit(name)).otherwise(report)
+    keyed = counts.select(
+        report.alias("report"),
+        _param(report, "country", F.col("country")).alias("_country"),
+        _param(report, "year", F.col("year")).alias("_year"),
+        "commodity",
+        TRANSACTIONS,
+    ).where(F.col("_country").isNotNull() & F.col("_year").isNotNull())
+    winners = top_one_per_group(keyed, ["report", "_country", "_year"], "commodity", TRANSACTIONS)
+
+    asked = requests.select(
+        "request_id",
+        "report",
+        _param(F.col("report"), "country", F.col("country")).alias("_country"),
+        _param(F.col("report"), "year", F.col("year")).alias("_year"),
+    )
+    answered = asked.join(winners, ["report", "_country", "_year"], "left")
+    return answered.select(
         "request_id",
         "report",
-        F.lit("").alias("commodity"),
-        F.lit(0).cast("bigint").alias(TRANSACTIONS),
+        F.coalesce(F.col("commodity"), F.lit("")).alias("commodity"),
+        F.coalesce(F.col(TRANSACTIONS), F.lit(0).cast("bigint")).alias(TRANSACTIONS),
     )
-    result = unknown
-    for part in answers:
-        result = result.unionByName(part)
-    return result

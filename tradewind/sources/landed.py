@@ -45,12 +45,15 @@ def write_landed_lines(
 ) -> None:
     """Writes ``(source_file, line_no, value)`` rows as one text file per source.
 
-    One line per distinct ``(source_file, line_no)``, in line order.  Files of a
-    source land in their own folder below ``path``.
+    One line per distinct ``(source_file, line_no)``, in line order.  Each
+    source lands in its own folder below ``path``; the ``rebalance`` hint lets
+    adaptive execution split a very large source over several part files
+    instead of one task.
     """
     by_file = (
-        lines.dropDuplicates(["source_file", "line_no"])
-        .repartition("source_file")
+        lines.select("source_file", "line_no", "value")
+        .distinct()
+        .hint("rebalance", "source_file")
         .sortWithinPartitions("source_file", "line_no")
         .select("source_file", "value")
     )
