@@ -187,6 +187,15 @@ def test_byte_order_mark_and_gzip(spark, tmp_path):
     assert countries == ["Brazil", "\ufeffBrazil"]
 
 
+def test_read_trades_chains_the_line_rules(spark, tmp_path):
+    from tradewind.sources.landed import read_trades
+
+    text = "a|2016|x|C|x|x|7|x|x|x\nb|2016|x|C|x|x|n/a|x|x|x\nshort|1\n"
+    folder = write_text(tmp_path / "pipes", "part.txt", text)
+    rows = read_trades(spark, folder, on_bad="null", sep="|").collect()
+    assert sorted(tuple(r) for r in rows) == [("a", "2016", "C", 7), ("b", "2016", "C", None)]
+
+
 def test_default_header_is_dropped_only_when_exact(spark, tmp_path):
     text = (
         DEFAULT_HEADER_LINE + "\n" + DEFAULT_HEADER_LINE + "\r\n" + "A;2016;x;C;x;x;1;x;x;x\n"

@@ -64,10 +64,14 @@ def project_fields(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def field_count_profile(lines: DataFrame, sep: str = FIELD_SEPARATOR) -> DataFrame:
-    """``(n_fields, lines)``: how many distinct lines split into each count."""
-    counted = distinct_lines(lines).select(
-        field_count(split_fields("value", sep)).alias("n_fields")
-    )
+    """``(n_fields, lines)``: how many distinct lines split into each count.
+
+    The count is taken before deduplication (copies are identical), so the
+    shuffle that removes copies carries the line key and a number, not text.
+    """
+    counted = lines.select(
+        *LINE_KEY, field_count(split_fields("value", sep)).alias("n_fields")
+    ).distinct()
     return counted.groupBy("n_fields").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -129,15 +133,17 @@ def judge_lines(lines: DataFrame, sep: str = FIELD_SEPARATOR) -> DataFrame:
 def rejected_lines_by_file(lines: DataFrame, sep: str = FIELD_SEPARATOR) -> DataFrame:
     """``(source_file, lines, loaded, bad_field_count, bad_weight, deliveries)``.
 
-    Two aggregations: first per line (fine-grained key, so a huge file is
-    spread over many tasks), then per file with map-side partial sums.
+    Each delivered row is judged first (copies are identical, so they agree),
+    then two aggregations: per line (a fine-grained key, so a huge file is
+    spread over many tasks, and only the key and reason are shuffled), then
+    per file with map-side partial sums.
     """
-    per_line = lines.groupBy(*LINE_KEY, "value").agg(
+    judged = judge_lines(lines.select(*LINE_KEY, "value"), sep)
+    per_line = judged.groupBy(*LINE_KEY, "reason").agg(
         F.count(F.lit(1)).alias("deliveries")
     )
-    judged = judge_lines(per_line, sep)
     reason = F.col("reason")
-    return judged.groupBy("source_file").agg(
+    return per_line.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(reason.isNull(), 1)).alias("loaded"),
         F.count(F.when(reason == "field_count", 1)).alias("bad_field_count"),

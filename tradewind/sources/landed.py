@@ -61,3 +61,21 @@ def write_landed_lines(
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
+
+
+def read_trades(
+    spark: SparkSession,
+    path: str,
+    on_bad: str = "error",
+    header_line: str | None = None,
+    sep: str = ";",
+) -> DataFrame:
+    """``(country, year, commodity, weight)`` of the well-formed lines below ``path``.
+
+    Reads the landed files, drops ``header_line`` lines if given, keeps lines
+    with exactly ten ``sep``-separated fields and converts the weight by the
+    weight rule (``on_bad`` says what a bad weight does).
+    """
+    from tradewind.operators.lines import lines_as_trades
+
+    return lines_as_trades(read_landed_lines(spark, path, header_line), on_bad=on_bad, sep=sep)
