@@ -112,3 +112,12 @@ def test_empty_input_gives_the_blank_winner(spark, tmp_path):
     source = write_text(tmp_path / "empty", "a.txt", "")
     rows = jobs.top_country_job(spark, source, str(tmp_path / "out")).collect()
     assert [tuple(r) for r in rows] == [("", 0)]
+
+
+def test_command_line_runs_a_job(spark, tmp_path, capsys):
+    from tradewind.__main__ import main
+
+    out = str(tmp_path / "cli")
+    assert main(["heaviest_commodity", _input(tmp_path), out, "--on-bad", "null"]) == 0
+    assert capsys.readouterr().out == "Iron\t900\n"
+    assert _report_text(out) == ["Iron\t900", ""]

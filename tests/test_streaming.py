@@ -65,9 +65,13 @@ def test_running_reports_equal_the_batch_reports(spark, tmp_path):
         queries = [per_year.start(lines), top.start(lines)]
         queries[0].awaitTermination()
         queries[1].awaitTermination()
+        heavy.compact()  # later batches are then read on top of the snapshot
         return heavy.start(lines)
 
     _land_and_run(spark, landing, start_all)
+    before = [tuple(r) for r in heavy.current().collect()]
+    assert heavy.compact() >= 0
+    assert [tuple(r) for r in heavy.current().collect()] == before
     trades = _batch_trades(spark)
     assert [tuple(r) for r in per_year.current().collect()] == [
         tuple(r) for r in reports.transactions_per_year(trades).collect()

@@ -212,10 +212,16 @@ def all_reports(
     report's single group stays small.
     """
     keys = [F.coalesce(F.col(k), F.lit("")).alias(k) for k in ("country", "year", "commodity")]
-    in_country = F.col("country") == F.lit(country)
-    in_year = F.col("year") == F.lit(year)
+    # Filters test the raw values, so a NULL country or year never matches.
+    in_country = F.col("_raw_country") == F.lit(country)
+    in_year = F.col("_raw_year") == F.lit(year)
     totals = (
-        trades.select(*keys, "weight")
+        trades.select(
+            *keys,
+            "weight",
+            F.col("country").alias("_raw_country"),
+            F.col("year").alias("_raw_year"),
+        )
         .groupingSets(
             [["country"], ["year"], ["commodity"], ["year", "commodity"]],
             "country", "year", "commodity",

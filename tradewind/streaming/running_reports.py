@@ -2,9 +2,12 @@
 
 A streaming aggregation keeps running totals per key in Spark's checkpointed
 state and, after each micro-batch, emits the totals that changed (update
-mode).  Each micro-batch appends those rows, tagged with its batch id, to an
-updates folder.  The current report is read from that folder: the latest
-total of every key, ranked as the batch report ranks it.
+mode).  Each micro-batch writes those rows to its own ``batch_id=<n>`` folder
+below ``updates``.  The current report is read from there: the latest total of
+every key, ranked as the batch report ranks it.  :meth:`RunningReport.compact`
+writes the latest totals as a snapshot, after which readers skip (by partition
+pruning) every batch the snapshot covers, so reading stays cheap however long
+the stream runs.
 
 Replaying a micro-batch after a failure writes the same totals under the
 same batch id, so a replay can never change the answer; a restart resumes
@@ -13,6 +16,7 @@ from the checkpoint without losing or repeating lines.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +70,7 @@ class RunningReport:
         updates_path = self.updates_path
 
         def append_updates(batch: DataFrame, batch_id: int) -> None:
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-                "append"
-            ).parquet(updates_path)
+            batch.write.mode("append").parquet(f"{updates_path}/batch_id={batch_id}")
 
         writer = (
             self.totals_stream(lines)
@@ -80,16 +82,64 @@ class RunningReport:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
-    def latest_totals(self) -> DataFrame:
-        """The latest running total of every key seen so far."""
-        if not path_exists(self.spark, self.updates_path):
-            schema = ", ".join(f"`{k}` string" for k in self.keys)
-            return self.spark.createDataFrame([], f"{schema}, `{self.measure}` bigint")
-        updates = self.spark.read.parquet(self.updates_path)
-        return updates.groupBy(*self.keys).agg(
+    def _schema(self) -> str:
+        keys = ", ".join(f"`{k}` string" for k in self.keys)
+        return f"{keys}, `{self.measure}` bigint, batch_id bigint"
+
+    def _snapshot(self) -> tuple[int, DataFrame | None]:
+        """The newest complete snapshot: ``(last batch it covers, its rows)``."""
+        markers = f"{self.path}/snapshot_markers"
+        if not path_exists(self.spark, markers):
+            return -1, None
+        done = self.spark.read.schema("upto bigint, folder string").parquet(markers)
+        latest = done.orderBy(F.col("upto").desc(), F.col("folder")).first()
+        if latest is None:
+            return -1, None
+        rows = self.spark.read.schema(self._schema()).parquet(latest.folder)
+        return latest.upto, rows
+
+    def latest_totals(self, through: int | None = None) -> DataFrame:
+        """The latest running total of every key, over batches up to ``through``
+        (default: every batch written so far)."""
+        upto, snapshot = self._snapshot()
+        parts = []
+        if snapshot is not None:
+            parts.append(snapshot)
+        if path_exists(self.spark, self.updates_path):
+            updates = self.spark.read.schema(self._schema()).parquet(self.updates_path)
+            newer = updates.where(F.col("batch_id") > upto)
+            if through is not None:
+                newer = newer.where(F.col("batch_id") <= through)
+            parts.append(newer)
+        if not parts:
+            return self.spark.createDataFrame([], self._schema()).drop("batch_id")
+        combined = parts[0]
+        for part in parts[1:]:
+            combined = combined.unionByName(part)
+        return combined.groupBy(*self.keys).agg(
             F.max_by(self.measure, "batch_id").alias(self.measure)
         )
 
+    def compact(self) -> int:
+        """Writes the latest totals as a snapshot; returns the last batch it covers.
+
+        Run between micro-batches or from another job; a snapshot is used only
+        once its completion marker is written, and nothing is ever removed.
+        """
+        if not path_exists(self.spark, self.updates_path):
+            return -1
+        updates = self.spark.read.schema(self._schema()).parquet(self.updates_path)
+        upto = updates.agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return -1
+        folder = f"{self.path}/snapshots/upto-{upto}-{uuid.uuid4().hex}"
+        latest = self.latest_totals(through=upto)
+        latest.withColumn("batch_id", F.lit(upto).cast("bigint")).write.parquet(folder)
+        self.spark.createDataFrame([(upto, folder)], "upto bigint, folder string").write.mode(
+            "append"
+        ).parquet(f"{self.path}/snapshot_markers")
+        return upto
+
     def current(self) -> DataFrame:
         """The report as of the last completed micro-batch."""
         return self.finish(self.latest_totals())
