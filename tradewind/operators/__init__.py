@@ -1,6 +1,7 @@
 """DataFrame-to-DataFrame operators the reports are built from."""
 
 from tradewind.operators.aggregates import count_by, weight_by, weight_total
+from tradewind.operators.columns import cast_weight, label_winners
 from tradewind.operators.filters import for_country, for_country_year, for_year
 from tradewind.operators.lines import (
     distinct_lines,
@@ -15,6 +16,8 @@ from tradewind.operators.lines import (
 from tradewind.operators.ranking import sort_by_key, top_one, top_one_per_group
 
 __all__ = [
+    "cast_weight",
+    "label_winners",
     "count_by",
     "distinct_lines",
     "drop_header_lines",

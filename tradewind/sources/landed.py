@@ -40,6 +40,17 @@ def read_landed_lines(
     return lines
 
 
+def read_delimited(
+    spark: SparkSession, path: str, sep: str = ";", header_line: str | None = None
+) -> DataFrame:
+    """``fields``: every line below ``path`` split into its ``sep``-separated fields
+    (trailing empty fields dropped, quotes ordinary text)."""
+    from tradewind.functions.fields import split_fields
+
+    lines = read_landed_lines(spark, path, header_line)
+    return lines.select(split_fields("value", sep).alias("fields"))
+
+
 def write_landed_lines(
     lines: DataFrame, path: str, compression: str | None = None
 ) -> None:
