@@ -116,7 +116,7 @@ def lines_as_trades(
     )
 
 
-def judge_lines(lines: DataFrame, sep: str = FIELD_SEPARATOR) -> DataFrame:
+def classify_lines(lines: DataFrame, sep: str = FIELD_SEPARATOR) -> DataFrame:
     """Adds ``fields`` and ``reason``: NULL when the line loads, else
     ``'field_count'`` (not ten fields) or ``'bad_weight'`` (ten fields and a
     weight that is neither blank nor an integer)."""
@@ -133,13 +133,13 @@ def judge_lines(lines: DataFrame, sep: str = FIELD_SEPARATOR) -> DataFrame:
 def rejected_lines_by_file(lines: DataFrame, sep: str = FIELD_SEPARATOR) -> DataFrame:
     """``(source_file, lines, loaded, bad_field_count, bad_weight, deliveries)``.
 
-    Each delivered row is judged first (copies are identical, so they agree),
+    Each delivered row is classified first (copies are identical, so they agree),
     then two aggregations: per line (a fine-grained key, so a huge file is
     spread over many tasks, and only the key and reason are shuffled), then
     per file with map-side partial sums.
     """
-    judged = judge_lines(lines.select(*LINE_KEY, "value"), sep)
-    per_line = judged.groupBy(*LINE_KEY, "reason").agg(
+    classified = classify_lines(lines.select(*LINE_KEY, "value"), sep)
+    per_line = classified.groupBy(*LINE_KEY, "reason").agg(
         F.count(F.lit(1)).alias("deliveries")
     )
     reason = F.col("reason")
