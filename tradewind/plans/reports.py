@@ -172,17 +172,6 @@ REPORT_NAMES = [
     "heaviest_commodity_per_year",
 ]
 
-# Column of each report that is written as the text line's key.
-REPORT_KEYS = {
-    "top_country": "country",
-    "top_commodity_in_country": "commodity",
-    "transactions_per_year": "year",
-    "top_commodity": "commodity",
-    "top_commodity_in_year": "commodity",
-    "top_commodity_in_country_year": "commodity",
-    "heaviest_commodity": "commodity",
-    "heaviest_commodity_per_year": "year",
-}
 
 
 def _report_rows(report: str, group: Column, key: Column, measure: Column) -> Column:
