@@ -206,3 +206,13 @@ def test_default_header_is_dropped_only_when_exact(spark, tmp_path):
         "A;2016;x;C;x;x;1;x;x;x",
         DEFAULT_HEADER_LINE + "\r",
     ]
+
+
+def test_glob_and_nested_folders(spark, tmp_path):
+    write_text(tmp_path / "land" / "2024-01-01", "a.txt", "A;2016;x;C;x;x;1;x;x;x\n")
+    write_text(tmp_path / "land" / "2024-01-02", "b.txt", "B;2016;x;C;x;x;1;x;x;x\n")
+    write_text(tmp_path / "land" / "2024-01-02" / "deeper", "c.txt", "B;2016;x;C;x;x;1;x;x;x\n")
+    everything = lines_as_trades(read_landed_lines(spark, str(tmp_path / "land")))
+    assert tuple(reports.top_country(everything).first()) == ("B", 2)
+    one_day = lines_as_trades(read_landed_lines(spark, str(tmp_path / "land" / "2024-01-01*")))
+    assert tuple(reports.top_country(one_day).first()) == ("A", 1)
