@@ -16,6 +16,7 @@ from tradewind.schema import TRADE_LINES_SCHEMA
 from tradewind.streaming.line_stream import read_line_stream
 from tradewind.streaming.running_reports import (
     heaviest_commodity_per_year_report,
+    line_quality_report,
     top_country_report,
     transactions_per_year_report,
 )
@@ -60,11 +61,12 @@ def test_running_reports_equal_the_batch_reports(spark, tmp_path):
     per_year = transactions_per_year_report(spark, str(tmp_path / "per_year"))
     top = top_country_report(spark, str(tmp_path / "top"))
     heavy = heaviest_commodity_per_year_report(spark, str(tmp_path / "heavy"))
+    quality = line_quality_report(spark, str(tmp_path / "quality"))
 
     def start_all(lines):
-        queries = [per_year.start(lines), top.start(lines)]
-        queries[0].awaitTermination()
-        queries[1].awaitTermination()
+        queries = [per_year.start(lines), top.start(lines), quality.start(lines)]
+        for query in queries:
+            query.awaitTermination()
         heavy.compact()  # later batches are then read on top of the snapshot
         return heavy.start(lines)
 
@@ -78,6 +80,9 @@ def test_running_reports_equal_the_batch_reports(spark, tmp_path):
     ]
     assert [tuple(r) for r in per_year.current().collect()] == [("2014", 1), ("2015", 1), ("2016", 4)]
     assert [tuple(r) for r in top.current().collect()] == [("Brazil", 3)]
+    assert sorted(tuple(r) for r in quality.current().collect()) == [
+        ("f/1.txt", 3, 2, 0, 1), ("f/2.txt", 2, 1, 1, 0), ("f/3.txt", 2, 2, 0, 0),
+    ]
     assert [tuple(r) for r in heavy.current().collect()] == [
         ("2014", "Soy", 1), ("2015", "", 0), ("2016", "Copper", 600),
     ]

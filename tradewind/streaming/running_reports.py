@@ -19,12 +19,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradewind.operators.aggregates import weight_total
-from tradewind.operators.lines import lines_as_trades
+from tradewind.operators.lines import classify_lines, lines_as_trades
 from tradewind.operators.ranking import sort_by_key, top_one, top_one_per_group
 from tradewind.schema import TOTAL_WEIGHT, TRANSACTIONS
 from tradewind.session import path_exists
@@ -34,10 +34,12 @@ from tradewind.streaming.line_stream import dedup_deliveries
 class RunningReport:
     """A report kept up to date from a stream of landed lines.
 
-    ``keys`` are the grouping columns of the running totals, ``measure`` is
-    ``'transactions'`` (line count) or ``'total_weight'`` (summed weight, bad
-    weights counted as missing), and ``finish`` turns the latest totals into
-    the report.
+    ``keys`` are the grouping columns of the running totals and ``measures``
+    maps each BIGINT total to its aggregate: by default ``'transactions'``
+    (line count) or ``'total_weight'`` (summed weight, bad weights counted as
+    missing) over the trades of the ten-field lines.  ``prepare`` turns the
+    deduplicated line stream into the rows to total (default: those trades),
+    and ``finish`` turns the latest totals into the report.
     """
 
     def __init__(
@@ -45,25 +47,29 @@ class RunningReport:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        measure: str,
+        measure: str | dict[str, Column],
         finish: Callable[[DataFrame], DataFrame],
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.updates_path = f"{self.path}/updates"
         self.checkpoint_path = f"{self.path}/checkpoint"
         self.keys = list(keys)
-        self.measure = measure
+        if isinstance(measure, str):
+            aggregate = (
+                F.count(F.lit(1)) if measure == TRANSACTIONS else weight_total("weight")
+            )
+            measure = {measure: aggregate}
+        self.measures = dict(measure)
         self.finish = finish
+        self.prepare = prepare or (lambda lines: lines_as_trades(lines, on_bad="null"))
 
     def totals_stream(self, lines: DataFrame) -> DataFrame:
-        trades = lines_as_trades(dedup_deliveries(lines), on_bad="null")
+        rows = self.prepare(dedup_deliveries(lines))
         key_cols = [F.coalesce(F.col(k), F.lit("")).alias(k) for k in self.keys]
-        if self.measure == TRANSACTIONS:
-            agg = F.count(F.lit(1)).alias(TRANSACTIONS)
-        else:
-            agg = weight_total("weight").alias(TOTAL_WEIGHT)
-        return trades.groupBy(*key_cols).agg(agg)
+        aggregates = [agg.alias(name) for name, agg in self.measures.items()]
+        return rows.groupBy(*key_cols).agg(*aggregates)
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Starts the running aggregation over the streaming ``lines``."""
@@ -84,7 +90,8 @@ class RunningReport:
 
     def _schema(self) -> str:
         keys = ", ".join(f"`{k}` string" for k in self.keys)
-        return f"{keys}, `{self.measure}` bigint, batch_id bigint"
+        measures = ", ".join(f"`{m}` bigint" for m in self.measures)
+        return f"{keys}, {measures}, batch_id bigint"
 
     def _snapshot(self) -> tuple[int, DataFrame | None]:
         """The newest complete snapshot: ``(last batch it covers, its rows)``."""
@@ -116,9 +123,10 @@ class RunningReport:
         combined = parts[0]
         for part in parts[1:]:
             combined = combined.unionByName(part)
-        return combined.groupBy(*self.keys).agg(
-            F.max_by(self.measure, "batch_id").alias(self.measure)
+        latest = combined.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*self.measures), "batch_id").alias("_latest")
         )
+        return latest.select(*self.keys, *[F.col(f"_latest.{m}").alias(m) for m in self.measures])
 
     def compact(self) -> int:
         """Writes the latest totals as a snapshot; returns the last batch it covers.
@@ -165,6 +173,22 @@ def top_commodity_report(spark: SparkSession, path: str) -> RunningReport:
     )
 
 
+def line_quality_report(spark: SparkSession, path: str) -> RunningReport:
+    """Running per-file line counts: ``(source_file, lines, loaded,
+    bad_field_count, bad_weight)``, judged by the loader's rules."""
+    reason = F.col("reason")
+    measures = {
+        "lines": F.count(F.lit(1)),
+        "loaded": F.count(F.when(reason.isNull(), 1)),
+        "bad_field_count": F.count(F.when(reason == "field_count", 1)),
+        "bad_weight": F.count(F.when(reason == "bad_weight", 1)),
+    }
+    return RunningReport(
+        spark, path, ["source_file"], measures, lambda t: t,
+        prepare=lambda lines: classify_lines(lines.select("source_file", "value")),
+    )
+
+
 def heaviest_commodity_per_year_report(spark: SparkSession, path: str) -> RunningReport:
     return RunningReport(
         spark, path, ["year", "commodity"], TOTAL_WEIGHT,
