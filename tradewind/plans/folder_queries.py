@@ -54,14 +54,17 @@ def requested_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trades_from_lineitem(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in trades built from the order-line tables."""
     return lineitem.read_stand_in_trades(spark, folder)
 
 
 def trade_lines_from_lineitem(spark: SparkSession, folder: str) -> DataFrame:
+    """The stand-in trades as damaged semicolon lines."""
     return lineitem.trade_lines_from_trades(lineitem.read_stand_in_trades(spark, folder))
 
 
 def parse_damaged_lineitem_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The damaged lines written as text, read back and parsed."""
     lines = lineitem.trade_lines_from_trades(lineitem.read_stand_in_trades(spark, folder))
     return lineitem.write_and_parse_lines(
         spark, lines, scratch_path(spark, "damaged-lines"), on_bad="null"

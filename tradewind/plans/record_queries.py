@@ -20,124 +20,154 @@ YEAR = "2016"
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged records of ``folder``."""
     return read_table(spark, folder, "trade_records")
 
 
 def trades(spark: SparkSession, folder: str, on_bad: str = "null") -> DataFrame:
+    """The staged records as ``(country, year, commodity, weight)``."""
     return records_as_trades(records(spark, folder), on_bad=on_bad)
 
 
 def filter_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the default country, matched byte for byte."""
     return filters.for_country(records(spark, folder), COUNTRY)
 
 
 def filter_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the default year, matched as text."""
     return filters.for_year(records(spark, folder), YEAR)
 
 
 def filter_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the default country and year."""
     return filters.for_country_year(records(spark, folder), COUNTRY, YEAR)
 
 
 def top_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The country with the most records."""
     return reports.top_country(trades(spark, folder))
 
 
 def top_commodity_in_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The most traded commodity of the default country."""
     return reports.top_commodity_in_country(trades(spark, folder), COUNTRY)
 
 
 def transactions_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per year, in byte order of the year."""
     return reports.transactions_per_year(trades(spark, folder))
 
 
 def top_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    """The most traded commodity overall."""
     return reports.top_commodity(trades(spark, folder))
 
 
 def top_commodity_in_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The most traded commodity of the default year."""
     return reports.top_commodity_in_year(trades(spark, folder), YEAR)
 
 
 def top_commodity_in_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The most traded commodity of the default country and year."""
     return reports.top_commodity_in_country_year(trades(spark, folder), COUNTRY, YEAR)
 
 
 def heaviest_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    """The commodity with the largest total weight (bad weights skipped)."""
     return reports.heaviest_commodity(trades(spark, folder))
 
 
 def heaviest_commodity_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's heaviest commodity (bad weights skipped)."""
     return reports.heaviest_commodity_per_year(trades(spark, folder))
 
 
 def heaviest_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The country with the largest total weight (bad weights skipped)."""
     return reports.heaviest_country(trades(spark, folder))
 
 
 def heaviest_commodity_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's heaviest commodity."""
     return reports.heaviest_commodity_per_country(trades(spark, folder))
 
 
 def heaviest_commodity_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country and year's heaviest commodity."""
     return reports.heaviest_commodity_per_country_year(trades(spark, folder))
 
 
 def top_commodity_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's most traded commodity."""
     return reports.top_commodity_per_country(trades(spark, folder))
 
 
 def top_commodity_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's most traded commodity."""
     return reports.top_commodity_per_year(trades(spark, folder))
 
 
 def top_commodity_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country and year's most traded commodity."""
     return reports.top_commodity_per_country_year(trades(spark, folder))
 
 
 def transactions_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per country."""
     return reports.transactions_by_country(trades(spark, folder))
 
 
 def transactions_by_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per commodity description."""
     return reports.transactions_by_commodity(trades(spark, folder))
 
 
 def transactions_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per country and year."""
     return reports.transactions_per_country_year(trades(spark, folder))
 
 
 def commodity_counts_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per commodity, in byte order of the commodity."""
     return reports.commodity_counts_sorted(trades(spark, folder))
 
 
 def total_weight_by_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed weight per commodity (NULL when none counts)."""
     return reports.total_weight_by_commodity(trades(spark, folder))
 
 
 def total_weight_by_year_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed weight per year and commodity."""
     return reports.total_weight_by_year_commodity(trades(spark, folder))
 
 
 def total_weight_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed weight per country and year."""
     return reports.total_weight_per_country_year(trades(spark, folder))
 
 
 def label_year_winners(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's heaviest commodity as ``'commodity : total'`` text."""
     return reports.label_year_winners(trades(spark, folder))
 
 
 def weight_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per kind of weight text (null, blank, bad, zero, ...)."""
     return reports.weight_quality_profile(records(spark, folder))
 
 
 def cast_weight_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's weight as BIGINT; blank and bad values NULL."""
     from tradewind.functions.weight import lenient_weight
 
     return records(spark, folder).select("record_id", lenient_weight("weight_kg").alias("weight"))
 
 
 def cast_weight_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's weight as BIGINT; fails on any bad value."""
     from tradewind.functions.weight import strict_weight
 
     return records(spark, folder).select("record_id", strict_weight("weight_kg").alias("weight"))
