@@ -102,3 +102,11 @@ def test_stream_load_equals_batch_load(spark, tmp_path):
     assert sorted((r.source_file, r.line_no, r.reason) for r in table.quarantine().collect()) == [
         ("f/1.txt", 3, "bad_weight"), ("f/2.txt", 2, "field_count"),
     ]
+
+
+def test_stream_run_ids_do_not_collide():
+    from tradewind.streaming.stream_load import stream_run_base
+
+    a, b = stream_run_base("s3://x/ckpt-a"), stream_run_base("s3://x/ckpt-b")
+    assert a != b and min(a, b) >= 2**32
+    assert stream_run_base("s3://x/ckpt-a/") == a
