@@ -63,3 +63,26 @@ def test_sketches_are_single_pass_aggregates(spark, sf001):
     plan = _plan(folder_queries.approx_commodity_counts(spark, sf001))
     assert "approx_top_k" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                "MapInArrow", "PythonUDF", "FlatMapCoGroupsInPandas")
+
+
+def test_no_query_evaluates_python(spark, sf001):
+    from tradewind.plans.reference_sql import reference_sql_names
+
+    names = set(reference_sql_names()) | {
+        "approx_commodity_counts", "approx_top_commodity", "approx_distinct_commodities_per_year",
+        "cast_weight_strict",
+    }
+    writers = {"load_trade_lines", "resume_trade_line_load", "publish_trades_by_year",
+               "render_report_lines", "parse_damaged_lineitem_lines"}
+    for name in sorted(names - writers):
+        for module in (record_queries, line_queries, folder_queries):
+            if hasattr(module, name):
+                plan = _plan(getattr(module, name)(spark, sf001))
+                assert not any(node in plan for node in PYTHON_NODES), name
+                break
+        else:
+            raise AssertionError(f"no query named {name}")
