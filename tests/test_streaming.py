@@ -110,3 +110,21 @@ def test_stream_run_ids_do_not_collide():
     a, b = stream_run_base("s3://x/ckpt-a"), stream_run_base("s3://x/ckpt-b")
     assert a != b and min(a, b) >= 2**32
     assert stream_run_base("s3://x/ckpt-a/") == a
+
+
+
+def test_running_report_over_landed_text_files(spark, tmp_path):
+    from tests.conftest import write_text
+    from tradewind.sources.landed import read_landed_lines
+    from tradewind.streaming.line_stream import read_text_line_stream
+
+    landing = tmp_path / "text"
+    report = heaviest_commodity_per_year_report(spark, str(tmp_path / "heavy"), dedup=False)
+    for i, wave in enumerate(WAVES):
+        text = "".join(value + "\n" for _, _, _, value in wave)
+        write_text(landing / f"wave-{i}", "lines.txt", text)
+        report.start(read_text_line_stream(spark, str(landing))).awaitTermination()
+    batch = reports.heaviest_commodity_per_year(
+        lines_as_trades(read_landed_lines(spark, str(landing)), on_bad="null")
+    )
+    assert [tuple(r) for r in report.current().collect()] == [tuple(r) for r in batch.collect()]

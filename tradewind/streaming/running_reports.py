@@ -39,7 +39,9 @@ class RunningReport:
     (line count) or ``'total_weight'`` (summed weight, bad weights counted as
     missing) over the trades of the ten-field lines.  ``prepare`` turns the
     deduplicated line stream into the rows to total (default: those trades),
-    and ``finish`` turns the latest totals into the report.
+    and ``finish`` turns the latest totals into the report.  ``dedup=False``
+    suits a stream without redelivered copies, such as landed text files
+    (:func:`tradewind.streaming.line_stream.read_text_line_stream`).
     """
 
     def __init__(
@@ -50,6 +52,7 @@ class RunningReport:
         measure: str | dict[str, Column],
         finish: Callable[[DataFrame], DataFrame],
         prepare: Callable[[DataFrame], DataFrame] | None = None,
+        dedup: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -64,9 +67,10 @@ class RunningReport:
         self.measures = dict(measure)
         self.finish = finish
         self.prepare = prepare or (lambda lines: lines_as_trades(lines, on_bad="null"))
+        self.dedup = dedup
 
     def totals_stream(self, lines: DataFrame) -> DataFrame:
-        rows = self.prepare(dedup_deliveries(lines))
+        rows = self.prepare(dedup_deliveries(lines) if self.dedup else lines)
         key_cols = [F.coalesce(F.col(k), F.lit("")).alias(k) for k in self.keys]
         aggregates = [agg.alias(name) for name, agg in self.measures.items()]
         return rows.groupBy(*key_cols).agg(*aggregates)
@@ -153,23 +157,23 @@ class RunningReport:
         return self.finish(self.latest_totals())
 
 
-def transactions_per_year_report(spark: SparkSession, path: str) -> RunningReport:
+def transactions_per_year_report(spark: SparkSession, path: str, dedup: bool = True) -> RunningReport:
     return RunningReport(
-        spark, path, ["year"], TRANSACTIONS, lambda t: sort_by_key(t, "year")
+        spark, path, ["year"], TRANSACTIONS, lambda t: sort_by_key(t, "year"), dedup=dedup
     )
 
 
-def top_country_report(spark: SparkSession, path: str) -> RunningReport:
+def top_country_report(spark: SparkSession, path: str, dedup: bool = True) -> RunningReport:
     return RunningReport(
         spark, path, ["country"], TRANSACTIONS,
-        lambda t: top_one(t, "country", TRANSACTIONS),
+        lambda t: top_one(t, "country", TRANSACTIONS), dedup=dedup,
     )
 
 
-def top_commodity_report(spark: SparkSession, path: str) -> RunningReport:
+def top_commodity_report(spark: SparkSession, path: str, dedup: bool = True) -> RunningReport:
     return RunningReport(
         spark, path, ["commodity"], TRANSACTIONS,
-        lambda t: top_one(t, "commodity", TRANSACTIONS),
+        lambda t: top_one(t, "commodity", TRANSACTIONS), dedup=dedup,
     )
 
 
@@ -189,8 +193,9 @@ def line_quality_report(spark: SparkSession, path: str) -> RunningReport:
     )
 
 
-def heaviest_commodity_per_year_report(spark: SparkSession, path: str) -> RunningReport:
+def heaviest_commodity_per_year_report(spark: SparkSession, path: str, dedup: bool = True) -> RunningReport:
     return RunningReport(
         spark, path, ["year", "commodity"], TOTAL_WEIGHT,
         lambda t: sort_by_key(top_one_per_group(t, "year", "commodity", TOTAL_WEIGHT), "year"),
+        dedup=dedup,
     )
