@@ -121,3 +121,17 @@ def test_command_line_runs_a_job(spark, tmp_path, capsys):
     assert main(["heaviest_commodity", _input(tmp_path), out, "--on-bad", "null"]) == 0
     assert capsys.readouterr().out == "Iron\t900\n"
     assert _report_text(out) == ["Iron\t900", ""]
+
+
+
+def test_header_lines_can_be_dropped_in_every_file(spark, tmp_path):
+    header = "country;year;c2;commodity;c4;c5;weight;c7;c8;c9"
+    folder = tmp_path / "hdr"
+    write_text(folder, "a.txt", header + "\nBrazil;2016;x;A;x;x;1;x;x;x\n")
+    write_text(folder, "b.txt", header + "\nChile;2016;x;B;x;x;5;x;x;x\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        jobs.heaviest_commodity_job(spark, str(folder), str(tmp_path / "o1"))
+    rows = jobs.heaviest_commodity_job(spark, str(folder), str(tmp_path / "o2"), header_line=header)
+    assert [tuple(r) for r in rows.collect()] == [("B", 5)]
+    per_year = jobs.transactions_per_year_job(spark, str(folder), str(tmp_path / "o3"), header_line=header)
+    assert [tuple(r) for r in per_year.collect()] == [("2016", 2)]

@@ -41,12 +41,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--year", default=DEFAULT_YEAR)
     parser.add_argument("--on-bad", choices=["error", "null"], default="error",
                         help="what a bad weight does in weight reports")
+    parser.add_argument("--header-line", default=None,
+                        help="exact text of header lines to drop from every file")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"tradewind-{args.job}")
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    options = {"country": args.country, "year": args.year, "on_bad": args.on_bad}
+    options = {
+        "country": args.country,
+        "year": args.year,
+        "on_bad": args.on_bad,
+        "header_line": args.header_line,
+    }
     result = job(spark, args.input, args.output, **{k: v for k, v in options.items() if k in accepted})
     for row in result.collect():
         print("\t".join("" if v is None else str(v) for v in row))

@@ -2,8 +2,9 @@
 
 Each job takes an input folder and an output folder.  It refuses an output
 folder that already exists before reading anything, reads every file below
-the input folder, keeps the lines with exactly ten fields (header lines are
-data), computes its report, and only then writes one ``key<TAB>value`` line
+the input folder, drops lines equal to ``header_line`` when one is given
+(otherwise header lines are data), keeps the lines with exactly ten fields,
+computes its report, and only then writes one ``key<TAB>value`` line
 per row, in key order, into one file.  A bad weight under ``on_bad='error'``
 fails the job while the report is computed, so nothing is written.
 """
@@ -46,46 +47,67 @@ def _run(
     key: str,
     value: Column | str,
     on_bad: str = "error",
+    header_line: str | None = None,
 ) -> DataFrame:
     _refuse_existing(spark, output_path)
-    trades = lines_as_trades(read_landed_lines(spark, input_path), on_bad=on_bad)
+    lines = read_landed_lines(spark, input_path, header_line=header_line)
+    trades = lines_as_trades(lines, on_bad=on_bad)
     result = _settle(report(trades))
     write_report(result, output_path, key, value)
     return result
 
 
-def top_country_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def top_country_job(spark: SparkSession, input_path: str, output_path: str, header_line: str | None = None) -> DataFrame:
     """Report file naming the country with the most transactions."""
-    return _run(spark, input_path, output_path, reports.top_country, "country", TRANSACTIONS)
+    return _run(
+        spark, input_path, output_path, reports.top_country, "country", TRANSACTIONS,
+        header_line=header_line,
+    )
 
 
 def top_commodity_in_country_job(
-    spark: SparkSession, input_path: str, output_path: str, country: str = DEFAULT_COUNTRY
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    country: str = DEFAULT_COUNTRY,
+    header_line: str | None = None,
 ) -> DataFrame:
     """Report file naming the most traded commodity in one country."""
     return _run(
         spark, input_path, output_path,
         lambda t: reports.top_commodity_in_country(t, country), "commodity", TRANSACTIONS,
+        header_line=header_line,
     )
 
 
-def transactions_per_year_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def transactions_per_year_job(spark: SparkSession, input_path: str, output_path: str, header_line: str | None = None) -> DataFrame:
     """Report file with the number of transactions in each year."""
-    return _run(spark, input_path, output_path, reports.transactions_per_year, "year", TRANSACTIONS)
+    return _run(
+        spark, input_path, output_path, reports.transactions_per_year, "year", TRANSACTIONS,
+        header_line=header_line,
+    )
 
 
-def top_commodity_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def top_commodity_job(spark: SparkSession, input_path: str, output_path: str, header_line: str | None = None) -> DataFrame:
     """Report file naming the most traded commodity overall."""
-    return _run(spark, input_path, output_path, reports.top_commodity, "commodity", TRANSACTIONS)
+    return _run(
+        spark, input_path, output_path, reports.top_commodity, "commodity", TRANSACTIONS,
+        header_line=header_line,
+    )
 
 
 def top_commodity_in_year_job(
-    spark: SparkSession, input_path: str, output_path: str, year: str = DEFAULT_YEAR
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    year: str = DEFAULT_YEAR,
+    header_line: str | None = None,
 ) -> DataFrame:
     """Report file naming the most traded commodity in one year."""
     return _run(
         spark, input_path, output_path,
         lambda t: reports.top_commodity_in_year(t, year), "commodity", TRANSACTIONS,
+        header_line=header_line,
     )
 
 
@@ -95,30 +117,41 @@ def top_commodity_in_country_year_job(
     output_path: str,
     country: str = DEFAULT_COUNTRY,
     year: str = DEFAULT_YEAR,
+    header_line: str | None = None,
 ) -> DataFrame:
     """Report file naming the most traded commodity in one country and year."""
     return _run(
         spark, input_path, output_path,
         lambda t: reports.top_commodity_in_country_year(t, country, year), "commodity", TRANSACTIONS,
+        header_line=header_line,
     )
 
 
 def heaviest_commodity_job(
-    spark: SparkSession, input_path: str, output_path: str, on_bad: str = "error"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    on_bad: str = "error",
+    header_line: str | None = None,
 ) -> DataFrame:
     """Report file naming the commodity with the largest total weight."""
     return _run(
-        spark, input_path, output_path, reports.heaviest_commodity, "commodity", TOTAL_WEIGHT, on_bad
+        spark, input_path, output_path, reports.heaviest_commodity, "commodity", TOTAL_WEIGHT, on_bad,
+        header_line=header_line,
     )
 
 
 def heaviest_commodity_per_year_job(
-    spark: SparkSession, input_path: str, output_path: str, on_bad: str = "error"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    on_bad: str = "error",
+    header_line: str | None = None,
 ) -> DataFrame:
     """Report file of ``year<TAB>commodity : total`` lines, one per year."""
     return _run(
         spark, input_path, output_path, reports.heaviest_commodity_per_year, "year",
-        winner_label("commodity", TOTAL_WEIGHT), on_bad,
+        winner_label("commodity", TOTAL_WEIGHT), on_bad, header_line=header_line,
     )
 
 
@@ -129,6 +162,7 @@ def all_reports_job(
     country: str = DEFAULT_COUNTRY,
     year: str = DEFAULT_YEAR,
     on_bad: str = "error",
+    header_line: str | None = None,
 ) -> DataFrame:
     """All eight reports from one reading of the input, each in ``output/report=<name>``.
 
@@ -138,7 +172,8 @@ def all_reports_job(
     report folders, each one file of ``key<TAB>value`` lines in key order.
     """
     _refuse_existing(spark, output_path)
-    trades = lines_as_trades(read_landed_lines(spark, input_path), on_bad=on_bad)
+    lines = read_landed_lines(spark, input_path, header_line=header_line)
+    trades = lines_as_trades(lines, on_bad=on_bad)
     result = _settle(reports.all_reports(trades, country, year))
     per_year = F.col("report") == F.lit("heaviest_commodity_per_year")
     value = F.when(per_year, winner_label("detail", "value")).otherwise(
