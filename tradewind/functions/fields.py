@@ -20,8 +20,12 @@ def split_fields(value: Column | str, sep: str = FIELD_SEPARATOR) -> Column:
     """``array<string>`` of the fields of ``value``; trailing empty fields dropped."""
     if len(sep) != 1:
         raise ValueError("the field separator must be one character")
-    column = F.col(value) if isinstance(value, str) else value
-    trimmed = F.rtrim(column, F.lit(sep))
+    if isinstance(value, str):
+        quoted_sep = sep.replace("\\", "\\\\").replace("'", "\\'")
+        name = value.replace("`", "``")
+        trimmed = F.expr(f"trim(TRAILING '{quoted_sep}' FROM `{name}`)")
+    else:
+        trimmed = F.rtrim(value, F.lit(sep))
     return F.split(trimmed, re.escape(sep), -1)
 
 
