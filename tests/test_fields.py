@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.fields import field_count, split_fields
 from tradewind.operators.lines import keep_well_formed, split_lines
 
+# Lines made up for the test, several deliberately damaged.
 CASES = [
     ("Brazil;2015;x;Coffee;x;x;10;x;x;x", 10),
     ("last-field-blank;2002;x;A;x;x;1;x;x;", 9),

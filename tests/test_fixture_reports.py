@@ -18,6 +18,7 @@ from tradewind.plans import reports
 from tradewind.schema import DEFAULT_HEADER_LINE
 from tradewind.sources.landed import read_landed_lines
 
+# Trade lines made up for the test; some are deliberately damaged.
 FIXTURES = {
     "basic": [
         "Brazil;2015;x;Coffee;x;x;10;x;x;x",

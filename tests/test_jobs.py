@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from tests.conftest import write_text
 from tradewind.plans import jobs
 
+# Trade lines made up for the test; some are deliberately damaged.
 LINES = [
     "Brazil;2016;x;Soy;x;x;200;x;x;x",
     "Brazil;2016;x;Soy;x;x;150;x;x;x",

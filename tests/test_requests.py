@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tradewind.plans.requests import requested_reports
 
+# Trades and requests made up for the test.
 TRADES = [
     ("Chile", "2016", "Copper", 1),
     ("Chile", "2016", "Copper", 1),

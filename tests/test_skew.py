@@ -17,6 +17,7 @@ from tradewind.operators.lines import rejected_lines_by_file
 from tradewind.plans import reports
 from tradewind.plans.requests import requested_reports
 
+# Rows made up for the test.
 random.seed(11)
 COUNTRIES = ["Hot"] * 20 + [f"C{i}" for i in range(40)]
 COMMODITIES = [f"item {i}" for i in range(30)] + ["Item 1", "item 1 ", ""]

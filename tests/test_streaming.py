@@ -27,6 +27,7 @@ def _t(day):
     return dt.datetime(2024, 1, day, 12, 0, 0)
 
 
+# Landed lines made up for the test; one line is delivered twice, some are damaged.
 WAVES = [
     [
         ("f/1.txt", 1, _t(1), "Chile;2016;x;Copper;x;x;300;x;x;x"),

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from tradewind.functions.weight import lenient_weight, strict_weight, weight_kind
 
+# Weight texts made up for the test, many deliberately malformed.
 CASES = [
     (None, None, "null"),
     ("", None, "blank"),
