@@ -7,6 +7,9 @@ the input folder, drops lines equal to ``header_line`` when one is given
 computes its report, and only then writes one ``key<TAB>value`` line
 per row, in key order, into one file.  A bad weight under ``on_bad='error'``
 fails the job while the report is computed, so nothing is written.
+
+Each job returns its report rows.  They are cached (the report is small);
+call ``unpersist()`` on the result when it is no longer needed.
 """
 
 from __future__ import annotations
@@ -57,7 +60,9 @@ def _run(
     return result
 
 
-def top_country_job(spark: SparkSession, input_path: str, output_path: str, header_line: str | None = None) -> DataFrame:
+def top_country_job(
+    spark: SparkSession, input_path: str, output_path: str, header_line: str | None = None
+) -> DataFrame:
     """Report file naming the country with the most transactions."""
     return _run(
         spark, input_path, output_path, reports.top_country, "country", TRANSACTIONS,
@@ -80,7 +85,9 @@ def top_commodity_in_country_job(
     )
 
 
-def transactions_per_year_job(spark: SparkSession, input_path: str, output_path: str, header_line: str | None = None) -> DataFrame:
+def transactions_per_year_job(
+    spark: SparkSession, input_path: str, output_path: str, header_line: str | None = None
+) -> DataFrame:
     """Report file with the number of transactions in each year."""
     return _run(
         spark, input_path, output_path, reports.transactions_per_year, "year", TRANSACTIONS,
@@ -88,7 +95,9 @@ def transactions_per_year_job(spark: SparkSession, input_path: str, output_path:
     )
 
 
-def top_commodity_job(spark: SparkSession, input_path: str, output_path: str, header_line: str | None = None) -> DataFrame:
+def top_commodity_job(
+    spark: SparkSession, input_path: str, output_path: str, header_line: str | None = None
+) -> DataFrame:
     """Report file naming the most traded commodity overall."""
     return _run(
         spark, input_path, output_path, reports.top_commodity, "commodity", TRANSACTIONS,
