@@ -63,3 +63,74 @@ def test_weight_rule_matches_python(spark, texts):
             assert row.k == "positive"
         else:
             assert row.k == "beyond_32_bit"
+
+
+# Random trades made up for the test: few distinct keys, so ties are common.
+TRADE_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["A", "B", "b", "", None]),
+        st.sampled_from(["2015", "2016", "02016", "", None]),
+        st.sampled_from(["x", "X", "y", "", None, "z:1"]),
+        st.one_of(st.none(), st.integers(min_value=-5, max_value=9)),
+    ),
+    min_size=0,
+    max_size=60,
+)
+
+
+def _winner(totals: dict) -> tuple[str, int]:
+    positive = {k: v for k, v in totals.items() if v is not None and v > 0}
+    if not positive:
+        return ("", 0)
+    best = max(positive.values())
+    return (min((k for k, v in positive.items() if v == best), key=lambda k: k.encode()), best)
+
+
+def _brute_force(rows, country, year):
+    def key(v):
+        return "" if v is None else v
+
+    def add(d, k, w):
+        if w is None:
+            d.setdefault(k, None)
+        else:
+            d[k] = (d.get(k) or 0) + w
+
+    counts = {name: {} for name in ("country", "in_country", "year", "commodity", "in_year", "in_both")}
+    weights, per_year = {}, {}
+    for c, y, m, w in rows:
+        counts["country"][key(c)] = counts["country"].get(key(c), 0) + 1
+        counts["year"][key(y)] = counts["year"].get(key(y), 0) + 1
+        counts["commodity"][key(m)] = counts["commodity"].get(key(m), 0) + 1
+        if c == country:
+            counts["in_country"][key(m)] = counts["in_country"].get(key(m), 0) + 1
+        if y == year:
+            counts["in_year"][key(m)] = counts["in_year"].get(key(m), 0) + 1
+        if c == country and y == year:
+            counts["in_both"][key(m)] = counts["in_both"].get(key(m), 0) + 1
+        add(weights, key(m), w)
+        add(per_year.setdefault(key(y), {}), key(m), w)
+    result = {
+        ("top_country",) + _winner(counts["country"]): None,
+        ("top_commodity_in_country",) + _winner(counts["in_country"]): None,
+        ("top_commodity",) + _winner(counts["commodity"]): None,
+        ("top_commodity_in_year",) + _winner(counts["in_year"]): None,
+        ("top_commodity_in_country_year",) + _winner(counts["in_both"]): None,
+        ("heaviest_commodity",) + _winner(weights): None,
+    }
+    rows_out = {(r, k, None, v) for (r, k, v) in result}
+    rows_out |= {("transactions_per_year", y, None, n) for y, n in counts["year"].items()}
+    for y, totals in per_year.items():
+        name, value = _winner(totals)
+        rows_out.add(("heaviest_commodity_per_year", y, name, value))
+    return rows_out
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(TRADE_ROWS)
+def test_all_reports_match_brute_force(spark, rows):
+    from tradewind.plans.reports import all_reports
+
+    trades = spark.createDataFrame(rows, "country string, year string, commodity string, weight bigint")
+    got = {tuple(r) for r in all_reports(trades, "B", "2016").collect()}
+    assert got == _brute_force(rows, "B", "2016")
