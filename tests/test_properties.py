@@ -134,3 +134,38 @@ def test_all_reports_match_brute_force(spark, rows):
     trades = spark.createDataFrame(rows, "country string, year string, commodity string, weight bigint")
     got = {tuple(r) for r in all_reports(trades, "B", "2016").collect()}
     assert got == _brute_force(rows, "B", "2016")
+
+
+# Random requests made up for the test, including NULL and unknown parameters.
+REQUEST_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["top_commodity_in_country", "top_commodity_in_year", "top_commodity_in_country_year"]),
+        st.sampled_from(["A", "B", "b", "", None, "Nowhere"]),
+        st.sampled_from(["2015", "2016", "", None, "1999"]),
+    ),
+    min_size=1,
+    max_size=25,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(TRADE_ROWS, REQUEST_ROWS)
+def test_requested_reports_match_brute_force(spark, rows, asked):
+    from tradewind.plans.requests import requested_reports
+
+    trades = spark.createDataFrame(rows, "country string, year string, commodity string, weight bigint")
+    requests = spark.createDataFrame(
+        [(i, r, c, y) for i, (r, c, y) in enumerate(asked)],
+        "request_id bigint, report string, country string, year string",
+    )
+    got = {r.request_id: (r.commodity, r.transactions) for r in requested_reports(requests, trades).collect()}
+    for i, (report, country, year) in enumerate(asked):
+        counts: dict = {}
+        for c, y, m, _ in rows:
+            if report != "top_commodity_in_year" and (country is None or c != country):
+                continue
+            if report != "top_commodity_in_country" and (year is None or y != year):
+                continue
+            name = "" if m is None else m
+            counts[name] = counts.get(name, 0) + 1
+        assert got[i] == _winner(counts), (report, country, year)
