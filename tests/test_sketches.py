@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradewind.operators.sketches import approx_distinct_by, approx_top, heavy_hitters
@@ -51,7 +52,9 @@ def test_approx_top_of_nothing_is_blank(spark):
     assert tuple(approx_top(empty, "commodity").first()) == ("", 0.0)
 
 
-def test_distinct_commodities_per_year_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_commodities_per_year_within_five_percent(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     records = record_queries.records(spark, sf001)
     exact = {
         r.year: r.n

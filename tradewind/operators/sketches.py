@@ -7,7 +7,9 @@ arrive, and a hot key costs nothing extra.
 * Heavy hitters use Spark's ``approx_top_k`` (a frequent-items sketch).  With
   ``max_items_tracked`` items the count error is at most a few multiples of
   ``N / max_items_tracked`` for ``N`` rows.
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``).
+* Distinct counts use Spark's DataSketches HLL sketch (``hll_sketch_agg``),
+  whose relative standard error is about ``1.04 / sqrt(2^lg_config_k)``
+  (0.8% at the default 14) and which stays compact for small groups.
 """
 
 from __future__ import annotations
@@ -90,12 +92,19 @@ def approx_distinct_by(
     df: DataFrame,
     group: str,
     key: str,
-    rsd: float = 0.01,
+    lg_config_k: int = 14,
     name: str = "est_distinct",
 ) -> DataFrame:
-    """``(group, est)``: estimated distinct ``key`` values per group (HLL++)."""
+    """``(group, est)``: estimated distinct ``key`` values per group (HLL sketch).
+
+    NULL groups and keys count as ``''``.  Each group's sketch holds at most
+    ``2^lg_config_k`` registers, merged map-side before the shuffle.  The
+    sketch ignores empty strings, so every key is fed with a one-character
+    prefix: distinct keys stay distinct and ``''`` is counted.
+    """
+    fed = F.concat(F.lit("k"), F.coalesce(F.col(key), F.lit("")))
     return df.groupBy(F.coalesce(F.col(group), F.lit("")).alias(group)).agg(
-        F.approx_count_distinct(F.coalesce(F.col(key), F.lit("")), rsd)
+        F.hll_sketch_estimate(F.hll_sketch_agg(fed, lg_config_k))
         .cast("double")
         .alias(name)
     )

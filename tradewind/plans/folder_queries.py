@@ -37,7 +37,7 @@ def approx_top_commodity(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_commodities_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct commodities per year."""
     return sketches.approx_distinct_by(
-        records(spark, folder), "year", "commodity", rsd=0.01, name="est_commodities"
+        records(spark, folder), "year", "commodity", name="est_commodities"
     )
 
 
