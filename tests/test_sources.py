@@ -38,3 +38,27 @@ def test_compressed_landing(spark, tmp_path):
     write_landed_lines(lines, path, compression="gzip")
     values = sorted(r.value for r in read_landed_lines(spark, path).collect())
     assert values == sorted({v for _, _, _, v in ROWS})
+
+
+def test_write_reports_one_folder_each(spark, tmp_path):
+    import os
+
+    import pytest
+
+    from tradewind.sources.report_text import write_reports
+
+    years = spark.createDataFrame([("2016", 2), ("", 1), (None, 4)], "year string, transactions bigint")
+    tops = spark.createDataFrame([("Soy", 350)], "commodity string, total_weight bigint")
+    out = str(tmp_path / "reports")
+    write_reports({"per_year": (years, "year", "transactions"), "top": (tops, "commodity", "total_weight")}, out)
+
+    def text(folder):
+        part = [f for f in os.listdir(folder) if f.startswith("part-")]
+        return open(os.path.join(folder, part[0]), encoding="utf-8").read()
+
+    lines = text(f"{out}/per_year").split("\n")
+    # A NULL key prints as '' too; lines with equal keys may come in any order.
+    assert sorted(lines[:2]) == ["\t1", "\t4"] and lines[2:] == ["2016\t2", ""]
+    assert text(f"{out}/top") == "Soy\t350\n"
+    with pytest.raises(FileExistsError):
+        write_reports({"top": (tops, "commodity", "total_weight")}, out)

@@ -50,8 +50,9 @@ def write_reports(
     reports: Mapping[str, tuple[DataFrame, str, Column | str]], path: str
 ) -> None:
     """Writes several reports, each to ``path/<name>``; refuses an existing ``path``."""
-    for frame, _, _ in reports.values():
-        _check_absent(frame, path)
-        break
+    if not reports:
+        return
+    first_frame = next(iter(reports.values()))[0]
+    _check_absent(first_frame, path)
     for name, (frame, key, value) in reports.items():
         write_report(frame, f"{path.rstrip('/')}/{name}", key, value)
