@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradewind.functions.weight import lenient_weight, strict_weight
 from tradewind.operators import filters
 from tradewind.plans import reports
 from tradewind.plans.trades import records_as_trades
@@ -161,13 +162,9 @@ def weight_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_weight_lenient(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's weight as BIGINT; blank and bad values NULL."""
-    from tradewind.functions.weight import lenient_weight
-
     return records(spark, folder).select("record_id", lenient_weight("weight_kg").alias("weight"))
 
 
 def cast_weight_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's weight as BIGINT; fails on any bad value."""
-    from tradewind.functions.weight import strict_weight
-
     return records(spark, folder).select("record_id", strict_weight("weight_kg").alias("weight"))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.operators.lines import drop_header_lines
+from tradewind.functions.fields import split_fields
+from tradewind.operators.lines import drop_header_lines, lines_as_trades
 
 
 def read_landed_lines(
@@ -45,8 +46,6 @@ def read_delimited(
 ) -> DataFrame:
     """``fields``: every line below ``path`` split into its ``sep``-separated fields
     (trailing empty fields dropped, quotes ordinary text)."""
-    from tradewind.functions.fields import split_fields
-
     lines = read_landed_lines(spark, path, header_line)
     return lines.select(split_fields("value", sep).alias("fields"))
 
@@ -87,6 +86,4 @@ def read_trades(
     with exactly ten ``sep``-separated fields and converts the weight by the
     weight rule (``on_bad`` says what a bad weight does).
     """
-    from tradewind.operators.lines import lines_as_trades
-
     return lines_as_trades(read_landed_lines(spark, path, header_line), on_bad=on_bad, sep=sep)
