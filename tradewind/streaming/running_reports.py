@@ -179,7 +179,7 @@ def top_commodity_report(spark: SparkSession, path: str, dedup: bool = True) ->
 
 def line_quality_report(spark: SparkSession, path: str) -> RunningReport:
     """Running per-file line counts: ``(source_file, lines, loaded,
-    bad_field_count, bad_weight)``, judged by the loader's rules."""
+    bad_field_count, bad_weight)``, classified by the loader's rules."""
     reason = F.col("reason")
     measures = {
         "lines": F.count(F.lit(1)),
