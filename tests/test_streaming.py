@@ -125,6 +125,8 @@ def test_running_report_over_landed_text_files(spark, tmp_path):
         text = "".join(value + "\n" for _, _, _, value in wave)
         write_text(landing / f"wave-{i}", "lines.txt", text)
         report.start(read_text_line_stream(spark, str(landing))).awaitTermination()
+    # A restart with no new files reads nothing again.
+    report.start(read_text_line_stream(spark, str(landing))).awaitTermination()
     batch = reports.heaviest_commodity_per_year(
         lines_as_trades(read_landed_lines(spark, str(landing)), on_bad="null")
     )
