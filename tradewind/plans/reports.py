@@ -248,7 +248,8 @@ def all_reports(
         ),
     )
     unfolded = totals.select(F.explode(candidates).alias("c")).select("c.*")
-    global_reports = [name for name in REPORT_NAMES if name not in ("transactions_per_year", "heaviest_commodity_per_year")]
+    per_group = ("transactions_per_year", "heaviest_commodity_per_year")
+    global_reports = [name for name in REPORT_NAMES if name not in per_group]
     seeds = trades.sparkSession.createDataFrame(
         [(name, "", "", 0) for name in global_reports],
         "report string, group string, key string, measure bigint",

@@ -8,4 +8,10 @@ from tradewind.streaming.line_stream import (
 from tradewind.streaming.running_reports import RunningReport
 from tradewind.streaming.stream_load import start_line_load
 
-__all__ = ["RunningReport", "dedup_deliveries", "read_line_stream", "read_text_line_stream", "start_line_load"]
+__all__ = [
+    "RunningReport",
+    "dedup_deliveries",
+    "read_line_stream",
+    "read_text_line_stream",
+    "start_line_load",
+]

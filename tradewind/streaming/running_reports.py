@@ -157,20 +157,26 @@ class RunningReport:
         return self.finish(self.latest_totals())
 
 
-def transactions_per_year_report(spark: SparkSession, path: str, dedup: bool = True) -> RunningReport:
+def transactions_per_year_report(
+    spark: SparkSession, path: str, dedup: bool = True
+) -> RunningReport:
     return RunningReport(
         spark, path, ["year"], TRANSACTIONS, lambda t: sort_by_key(t, "year"), dedup=dedup
     )
 
 
-def top_country_report(spark: SparkSession, path: str, dedup: bool = True) -> RunningReport:
+def top_country_report(
+    spark: SparkSession, path: str, dedup: bool = True
+) -> RunningReport:
     return RunningReport(
         spark, path, ["country"], TRANSACTIONS,
         lambda t: top_one(t, "country", TRANSACTIONS), dedup=dedup,
     )
 
 
-def top_commodity_report(spark: SparkSession, path: str, dedup: bool = True) -> RunningReport:
+def top_commodity_report(
+    spark: SparkSession, path: str, dedup: bool = True
+) -> RunningReport:
     return RunningReport(
         spark, path, ["commodity"], TRANSACTIONS,
         lambda t: top_one(t, "commodity", TRANSACTIONS), dedup=dedup,
@@ -193,7 +199,9 @@ def line_quality_report(spark: SparkSession, path: str) -> RunningReport:
     )
 
 
-def heaviest_commodity_per_year_report(spark: SparkSession, path: str, dedup: bool = True) -> RunningReport:
+def heaviest_commodity_per_year_report(
+    spark: SparkSession, path: str, dedup: bool = True
+) -> RunningReport:
     return RunningReport(
         spark, path, ["year", "commodity"], TOTAL_WEIGHT,
         lambda t: sort_by_key(top_one_per_group(t, "year", "commodity", TOTAL_WEIGHT), "year"),
