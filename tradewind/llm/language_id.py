@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradewind.llm.recurrent_tagger import Tagger, train
 
@@ -54,22 +55,20 @@ def learn_languages(
     return train([x.text.encode() for x in rows], [x.lang for x in rows]) if rows else None
 
 
-def identify_languages(
-    docs: DataFrame, model: Tagger | None, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every document.
+def identify_languages(docs: DataFrame, model: Tagger | None, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``; columns of those names are replaced.
 
     All bytes of a text are labelled and their probabilities averaged; the
     score is that of the best language.  Texts that are null or have no letter
     are ``und`` with score 0, as is everything without a model.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
+    given = docs.drop("lang_pred", "score")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(x or "").encode() if known else b"" for x, known in zip(
-                batch["text"].to_pylist(), batch["known"].to_pylist(), strict=True
-            )]
+            has_letter = batch.column(batch.num_columns - 1).to_pylist()
+            texts = batch.column(at).to_pylist()
+            texts = [x.encode() if known else b"" for x, known in zip(texts, has_letter, strict=True)]
             known = np.array([bool(x) for x in texts], bool) & (model is not None)
             langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if known.any():
@@ -77,11 +76,11 @@ def identify_languages(
                 langs[known] = np.array(model.classes, object)[found.argmax(axis=1)]
                 scores[known] = np.minimum(found.max(axis=1), 1.0)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores)],
-                names=["doc_id", "lang_pred", "score"],
+                [*batch.columns[:-1], pa.array(langs, pa.string()), pa.array(scores)],
+                names=[*batch.schema.names[:-1], "lang_pred", "score"],
             )
 
-    known = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return docs.select(
-        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), known.alias("known")
-    ).mapInArrow(label, f"doc_id {id_type}, lang_pred string, score double")
+    at = given.columns.index(text_col)
+    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    schema = StructType(given.schema.fields).add("lang_pred", "string").add("score", "double")
+    return given.select("*", has_letter.alias("_has_letter")).mapInArrow(label, schema)

@@ -90,7 +90,7 @@ class Tagger:
         scores /= scores.sum(axis=1, keepdims=True)
         return scores
 
-    def pooled(self, texts: list[bytes], rows_at_once: int = 1024) -> np.ndarray:
+    def pooled(self, texts: list[bytes], rows_at_once: int = 2048) -> np.ndarray:
         """For each text, the mean of its bytes' class probabilities."""
         rows, used, firsts = cut_windows(texts)
         sums = np.zeros((len(rows), len(self.classes)))
@@ -134,7 +134,7 @@ class Tagger:
 
 
 def train(
-    texts: list[bytes], labels: list[str], units: int = 12, steps: int = 300, rows: int = 256, seed: int = 7
+    texts: list[bytes], labels: list[str], units: int = 8, steps: int = 300, rows: int = 256, seed: int = 7
 ) -> Tagger:
     """Fits a tagger to labelled texts with the Adam method; each step sees ``rows`` windows.
 

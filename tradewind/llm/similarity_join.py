@@ -67,14 +67,16 @@ def _first_members(held: np.ndarray, common: np.ndarray, percent: int) -> list[n
 def link_similar(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n_shingles`` and ``component_id`` of every row.
+    """``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``group_key`` of every row.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased; a
     document is the set of its distinct shingles of ``words`` words.  Documents
     link when ``100 * common >= percent * all`` shingles.  ``component_id`` is
-    the smallest id that links lead to, a document's own id included.
+    the smallest id that links lead to, a document's own id included, and
+    ``group_key`` is the same for all rows of a component and for no others.
 
-    Texts that are null or without words have no shingles and link to nothing.
+    Texts that are null or without words have no shingles, link to nothing and
+    have a null ``group_key``.
     Rows with equal sets are one member of the join, however many there are.
     A null id is never the smallest unless its component has no other.
     """
@@ -212,13 +214,20 @@ def link_similar(
     ).select("set_key", "component")
     firsts = members.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     in_parts = firsts.join(labels, "set_key")
-    lowest = in_parts.groupBy("component").agg(F.min("first_id").alias("lowest"))
-    by_set = firsts.join(
-        in_parts.join(lowest, "component").select("set_key", "lowest"), "set_key", "left"
-    ).select("set_key", F.coalesce("lowest", "first_id").alias("component_id"))
-    empty = members.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    lowest = in_parts.groupBy("component").agg(
+        F.min("first_id").alias("lowest"), F.min("set_key").alias("group_key")
+    )
+    grouped = in_parts.join(lowest, "component").select("set_key", "lowest", "group_key")
+    by_set = firsts.join(grouped, "set_key", "left").select(
+        "set_key",
+        F.coalesce("lowest", "first_id").alias("component_id"),
+        F.coalesce("group_key", "set_key").alias("group_key"),
+    )
     full = members.where("n_shingles > 0").join(by_set, "set_key")
-    columns = ["doc_id", "text_key", "n_shingles", "component_id"]
+    empty = members.where("n_shingles = 0").select(
+        "*", F.col("doc_id").alias("component_id"), F.lit(None).cast("binary").alias("group_key")
+    )
+    columns = ["doc_id", "text_key", "n_shingles", "component_id", "group_key"]
     return full.select(*columns).union(empty.select(*columns))
 
 
