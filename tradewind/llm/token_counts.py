@@ -60,7 +60,7 @@ def count_tokens(
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer_path, drops_space)
+        encoder = worker_encoder(tokenizer_path, "<u4")
         for batch in batches:
             counts = [encoder.count(x.as_py()) for x in batch["text"]]
             yield pa.RecordBatch.from_arrays(

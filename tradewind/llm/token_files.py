@@ -76,7 +76,6 @@ def write_token_files(
     path: str,
     tokenizer_path: str,
     end_id: int,
-    drops_space: bool = False,
     id_dtype: str = "<u4",
     shard_bytes: int = 32 << 20,
     id_col: str = "doc_id",
@@ -101,7 +100,7 @@ def write_token_files(
     item = np.dtype(id_dtype).itemsize
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer_path, drops_space, id_dtype)
+        encoder = worker_encoder(tokenizer_path, id_dtype)
         name = uuid.uuid4().hex
         keys, sizes, n_null, out = [], [], 0, None
         for batch in batches:
