@@ -136,3 +136,20 @@ def test_header_lines_can_be_dropped_in_every_file(spark, tmp_path):
     assert [tuple(r) for r in rows.collect()] == [("B", 5)]
     per_year = jobs.transactions_per_year_job(spark, str(folder), str(tmp_path / "o3"), header_line=header)
     assert [tuple(r) for r in per_year.collect()] == [("2016", 2)]
+
+
+def test_a_repeated_job_reads_new_files(spark, tmp_path):
+    from tradewind.plans import jobs
+
+    names = (
+        "top_country_job", "top_commodity_in_country_job", "transactions_per_year_job", "top_commodity_job",
+        "top_commodity_in_year_job", "top_commodity_in_country_year_job", "heaviest_commodity_job",
+        "heaviest_commodity_per_year_job", "all_reports_job",
+    )
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.txt").write_text("Brazil;2016;x;Soy;x;x;1;x;x;x\n")
+    before = {n: getattr(jobs, n)(spark, str(landing), str(tmp_path / f"{n}-1")).collect() for n in names}
+    (landing / "b.txt").write_text("Brazil;2016;x;Soy;x;x;5;x;x;x\n")
+    for name in names:
+        assert getattr(jobs, name)(spark, str(landing), str(tmp_path / f"{name}-2")).collect() != before[name]

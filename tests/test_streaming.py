@@ -131,3 +131,40 @@ def test_running_report_over_landed_text_files(spark, tmp_path):
         lines_as_trades(read_landed_lines(spark, str(landing)), on_bad="null")
     )
     assert [tuple(r) for r in report.current().collect()] == [tuple(r) for r in batch.collect()]
+
+
+def test_late_lines_and_copies_count_once(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    report = transactions_per_year_report(spark, str(tmp_path / "report"))
+    late = ("f/7.txt", 1, _t(7), "Chile;2016;x;Copper;x;x;3;x;x;x")
+    new = ("f/10.txt", 1, _t(10), "Chile;2016;x;Copper;x;x;4;x;x;x")
+    for i, line in enumerate((new, late, late, new)):
+        spark.createDataFrame([line], TRADE_LINES_SCHEMA).write.parquet(f"{landing}/{i}")
+        report.start(read_line_stream(spark, landing)).awaitTermination()
+        start_line_load(
+            spark, read_line_stream(spark, landing), table, str(tmp_path / "checkpoint")
+        ).awaitTermination()
+    assert [tuple(r) for r in report.current().collect()] == [("2016", 2)]
+    assert TradeLineTable(spark, table).rows().count() == 2
+    # A stream on a new checkpoint reads everything again and adds nothing.
+    start_line_load(
+        spark, read_line_stream(spark, landing), table, str(tmp_path / "checkpoint-2")
+    ).awaitTermination()
+    assert TradeLineTable(spark, table).rows().count() == 2
+    # A batch load adds the lines of a file that the stream had in part only.
+    more = ("f/7.txt", 2, _t(7), "Peru;2016;x;Fish;x;x;5;x;x;x")
+    TradeLineTable(spark, table).load(spark.createDataFrame([late, more], TRADE_LINES_SCHEMA))
+    assert TradeLineTable(spark, table).rows().count() == 3
+
+
+def test_a_half_written_batch_is_left_out(spark, tmp_path):
+    report = transactions_per_year_report(spark, str(tmp_path / "report"))
+    rows = spark.createDataFrame([("2015", 1)], "year string, transactions long")
+    rows.write.parquet(f"{report.updates_path}/batch_id=0")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{report.updates_path}/batch_id=1"
+    )
+    assert report.compact() == 0
+    assert [tuple(r) for r in report.current().collect()] == [("2015", 1)]
+    rows.write.mode("overwrite").parquet(f"{report.updates_path}/batch_id=1")
+    assert [tuple(r) for r in report.current().collect()] == [("2015", 2)]

@@ -1,6 +1,6 @@
 """Command line: run one whole job from an input folder to an output folder.
 
-    spark-submit --py-files tradewind.zip -m tradewind <job> <input> <output> [options]
+    spark-submit --py-files tradewind.zip tradewind/__main__.py <job> <input> <output> [options]
     python -m tradewind top_country <input> <output>
 
 Jobs: top_country, top_commodity_in_country, transactions_per_year,

@@ -8,15 +8,14 @@ computes its report, and only then writes one ``key<TAB>value`` line
 per row, in key order, into one file.  A bad weight under ``on_bad='error'``
 fails the job while the report is computed, so nothing is written.
 
-Each job returns its report rows.  They are cached (the report is small);
-call ``unpersist()`` on the result when it is no longer needed.
+Each job returns its report rows, read from a small table below the session's
+checkpoint folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from tradewind.functions.labels import report_line, winner_label
 from tradewind.operators.lines import lines_as_trades
 from tradewind.plans import reports
 from tradewind.schema import DEFAULT_COUNTRY, DEFAULT_YEAR, TOTAL_WEIGHT, TRANSACTIONS
-from tradewind.session import path_exists
+from tradewind.session import path_exists, scratch_path
 from tradewind.sources.landed import read_landed_lines
 from tradewind.sources.report_text import write_report
 
@@ -35,11 +34,15 @@ def _refuse_existing(spark: SparkSession, output_path: str) -> None:
 
 
 def _settle(df: DataFrame) -> DataFrame:
-    """Computes a small report once and keeps it, so that any error surfaces
-    before the first byte is written and the write does not recompute it."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    """Computes a small report once, into a new scratch folder, and reads it from there.
+
+    Any error surfaces before the first byte of output is written, the write
+    doesn't recompute the report, and a later run of the same job reads its
+    input again instead of an earlier run's answer.
+    """
+    path = scratch_path(df.sparkSession, "report-rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _run(

@@ -75,3 +75,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(hadoop_conf).exists(jpath)
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` that Spark has written completely."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return [str(x.getPath().getParent()) for x in found or []]

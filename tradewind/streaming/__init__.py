@@ -1,7 +1,7 @@
 """Continuous loading and continuously updated reports over landed lines."""
 
 from tradewind.streaming.line_stream import (
-    dedup_deliveries,
+    LineLog,
     read_line_stream,
     read_text_line_stream,
 )
@@ -10,7 +10,7 @@ from tradewind.streaming.stream_load import start_line_load
 
 __all__ = [
     "RunningReport",
-    "dedup_deliveries",
+    "LineLog",
     "read_line_stream",
     "read_text_line_stream",
     "start_line_load",

@@ -1,17 +1,14 @@
 """Continuously updated reports.
 
-A streaming aggregation keeps running totals per key in Spark's checkpointed
-state and, after each micro-batch, emits the totals that changed (update
-mode).  Each micro-batch writes those rows to its own ``batch_id=<n>`` folder
-below ``updates``.  The current report is read from there: the latest total of
-every key, ranked as the batch report ranks it.  :meth:`RunningReport.compact`
-writes the latest totals as a snapshot, after which readers skip (by partition
-pruning) every batch the snapshot covers, so reading stays cheap however long
-the stream runs.
-
-Replaying a micro-batch after a failure writes the same totals under the
-same batch id, so a replay can never change the answer; a restart resumes
-from the checkpoint without losing or repeating lines.
+Each micro-batch adds up the lines that no earlier one had and writes those
+totals to its own ``batch_id=<n>`` folder below ``updates``.  The current report
+adds up the totals of all finished micro-batches and ranks them as the batch
+report does.  :meth:`RunningReport.compact` writes the sums as a snapshot, after
+which readers open only the snapshot and newer micro-batches.
+
+A micro-batch counts once its folder is complete.  Repeating one after a
+failure writes the same totals to the same folder, so a repeat never changes the
+answer, and a restart neither loses nor repeats lines.
 """
 
 from __future__ import annotations
@@ -27,18 +24,18 @@ from tradewind.operators.aggregates import weight_total
 from tradewind.operators.lines import classify_lines, lines_as_trades
 from tradewind.operators.ranking import sort_by_key, top_one, top_one_per_group
 from tradewind.schema import TOTAL_WEIGHT, TRANSACTIONS
-from tradewind.session import path_exists
-from tradewind.streaming.line_stream import dedup_deliveries
+from tradewind.session import finished_folders, path_exists
+from tradewind.streaming.line_stream import LineLog
 
 
 class RunningReport:
     """A report kept up to date from a stream of landed lines.
 
     ``keys`` are the grouping columns of the running totals and ``measures``
-    maps each BIGINT total to its aggregate: by default ``'transactions'``
+    maps each BIGINT total to its aggregate (one whose parts can be summed): by default ``'transactions'``
     (line count) or ``'total_weight'`` (summed weight, bad weights counted as
     missing) over the trades of the ten-field lines.  ``prepare`` turns the
-    deduplicated line stream into the rows to total (default: those trades),
+    new lines into the rows to total (default: those trades),
     and ``finish`` turns the latest totals into the report.  ``dedup=False``
     suits a stream without redelivered copies, such as landed text files
     (:func:`tradewind.streaming.line_stream.read_text_line_stream`).
@@ -69,33 +66,33 @@ class RunningReport:
         self.prepare = prepare or (lambda lines: lines_as_trades(lines, on_bad="null"))
         self.dedup = dedup
 
-    def totals_stream(self, lines: DataFrame) -> DataFrame:
-        rows = self.prepare(dedup_deliveries(lines) if self.dedup else lines)
+    def totals(self, lines: DataFrame) -> DataFrame:
         key_cols = [F.coalesce(F.col(k), F.lit("")).alias(k) for k in self.keys]
         aggregates = [agg.alias(name) for name, agg in self.measures.items()]
-        return rows.groupBy(*key_cols).agg(*aggregates)
+        return self.prepare(lines).groupBy(*key_cols).agg(*aggregates)
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
-        """Starts the running aggregation over the streaming ``lines``."""
-        updates_path = self.updates_path
-
-        def append_updates(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("append").parquet(f"{updates_path}/batch_id={batch_id}")
-
-        writer = (
-            self.totals_stream(lines)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint_path)
-            .foreachBatch(append_updates)
-        )
+        """Starts adding up the streaming ``lines``."""
+        log = LineLog(self.spark, f"{self.path}/lines")
+
+        def add_batch(batch: DataFrame, batch_id: int) -> None:
+            new = log.take(batch, batch_id) if self.dedup else batch
+            self.totals(new).write.mode("overwrite").parquet(f"{self.updates_path}/batch_id={batch_id}")
+
+        writer = lines.writeStream.option("checkpointLocation", self.checkpoint_path).foreachBatch(add_batch)
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
+    def finished_batches(self, after: int = -1) -> list[int]:
+        """The micro-batches after ``after`` whose folders are complete, in order."""
+        folders = finished_folders(self.spark, f"{self.updates_path}/batch_id=*")
+        return sorted(x for x in (int(f.rpartition("=")[2]) for f in folders) if x > after)
+
     def _schema(self) -> str:
         keys = ", ".join(f"`{k}` string" for k in self.keys)
         measures = ", ".join(f"`{m}` bigint" for m in self.measures)
-        return f"{keys}, {measures}, batch_id bigint"
+        return f"{keys}, {measures}"
 
     def _snapshot(self) -> tuple[int, DataFrame | None]:
         """The newest complete snapshot: ``(last batch it covers, its rows)``."""
@@ -110,44 +107,34 @@ class RunningReport:
         return latest.upto, rows
 
     def latest_totals(self, through: int | None = None) -> DataFrame:
-        """The latest running total of every key, over batches up to ``through``
-        (default: every batch written so far)."""
-        upto, snapshot = self._snapshot()
-        parts = []
-        if snapshot is not None:
-            parts.append(snapshot)
-        if path_exists(self.spark, self.updates_path):
-            updates = self.spark.read.schema(self._schema()).parquet(self.updates_path)
-            newer = updates.where(F.col("batch_id") > upto)
-            if through is not None:
-                newer = newer.where(F.col("batch_id") <= through)
-            parts.append(newer)
-        if not parts:
-            return self.spark.createDataFrame([], self._schema()).drop("batch_id")
-        combined = parts[0]
-        for part in parts[1:]:
-            combined = combined.unionByName(part)
-        latest = combined.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*self.measures), "batch_id").alias("_latest")
-        )
-        return latest.select(*self.keys, *[F.col(f"_latest.{m}").alias(m) for m in self.measures])
+        """The total of every key over the finished micro-batches up to ``through``."""
+        upto, combined = self._snapshot()
+        newer = [x for x in self.finished_batches(upto) if through is None or x <= through]
+        if newer:
+            folders = [f"{self.updates_path}/batch_id={x}" for x in newer]
+            updates = self.spark.read.schema(self._schema()).parquet(*folders)
+            combined = updates if combined is None else combined.unionByName(updates)
+        if combined is None:
+            combined = self.spark.createDataFrame([], self._schema())
+        return combined.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
 
     def compact(self) -> int:
-        """Writes the latest totals as a snapshot; returns the last batch it covers.
+        """Writes the totals so far as a snapshot; returns the last micro-batch it covers.
 
-        Run between micro-batches or from another job; a snapshot is used only
-        once its completion marker is written, and nothing is ever removed.
+        Runs between micro-batches or from another job: a micro-batch that is
+        still being written, and any after it, stays out.  A snapshot is used
+        only once its marker is written, and nothing is ever removed.
         """
-        if not path_exists(self.spark, self.updates_path):
-            return -1
-        updates = self.spark.read.schema(self._schema()).parquet(self.updates_path)
-        upto = updates.agg(F.max("batch_id")).first()[0]
-        if upto is None:
+        upto, _ = self._snapshot()
+        for batch_id in self.finished_batches(upto):
+            if batch_id != upto + 1:
+                break
+            upto = batch_id
+        if upto < 0:
             return -1
         folder = f"{self.path}/snapshots/upto-{upto}-{uuid.uuid4().hex}"
-        latest = self.latest_totals(through=upto)
-        latest.withColumn("batch_id", F.lit(upto).cast("bigint")).write.parquet(folder)
-        self.spark.createDataFrame([(upto, folder)], "upto bigint, folder string").write.mode(
+        self.latest_totals(through=upto).write.parquet(folder)
+        self.spark.createDataFrame([(upto, folder)], "upto bigint, folder string").repartition(1).write.mode(
             "append"
         ).parquet(f"{self.path}/snapshot_markers")
         return upto
