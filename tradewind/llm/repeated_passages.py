@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.llm.contents import chosen_texts, text_key
-from tradewind.llm.suffix_index import SuffixIndex, suffix_runs
+from tradewind.llm.suffix_index import RUN_SCHEMA, SuffixIndex, suffix_runs
 from tradewind.llm.words import span_hashes
 from tradewind.session import scratch_path
 
@@ -29,7 +29,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, batches: int = 4, text
     runs_path = scratch_path(spark, "suffix-runs")
     part = F.pmod(F.xxhash64("text_key"), F.lit(batches))
     suffix_runs(rows, min_bytes).withColumn("batch", part).write.partitionBy("batch").parquet(runs_path)
-    runs = spark.read.parquet(runs_path)
+    # Without any run there is no file to take the schema from.
+    runs = spark.read.schema(f"{RUN_SCHEMA}, batch int").parquet(runs_path)
     index = SuffixIndex(spark)
     for batch in range(batches):
         index.add(runs.where(F.col("batch") == batch).select("suffix", "run"))

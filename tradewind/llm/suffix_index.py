@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tradewind.llm.words import span_hashes
 from tradewind.session import scratch_path
 
+RUN_SCHEMA = "text_key binary, start long, size long, suffix long, run long"
 _BLOCK = 1 << 21
 
 
@@ -81,9 +82,7 @@ def suffix_runs(texts: DataFrame, min_bytes: int) -> DataFrame:
                         names=["text_key", "start", "size", "suffix", "run"],
                     )
 
-    return texts.select("text_key", "text").mapInArrow(
-        read, "text_key binary, start long, size long, suffix long, run long"
-    )
+    return texts.select("text_key", "text").mapInArrow(read, RUN_SCHEMA)
 
 
 @dataclass
