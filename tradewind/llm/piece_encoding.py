@@ -23,14 +23,15 @@ import numpy as np
 SPACE = "▁"
 _FORBIDDEN = -np.inf
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-#: Longer words are encoded each time they occur.
+#: Words up to this length are merged directly and remembered; the search, whose
+#: time grows only with the length, reads longer ones each time they occur.
 _REMEMBERED = 48
 
 
 class PieceModel:
     """The pieces of a SentencePiece byte-pair model, with encoding and decoding."""
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 700_000):
         from sentencepiece import SentencePieceProcessor
 
         source = SentencePieceProcessor(model_file=path)
@@ -50,16 +51,17 @@ class PieceModel:
 
     def _merged(self, text: str) -> list[str]:
         """The pieces of a short text, merging the best pair (the first of equals) each time."""
-        parts = list(text)
-        while True:
-            best, at = -np.inf, -1
-            for i in range(len(parts) - 1):
-                score = self.score.get(parts[i] + parts[i + 1])
-                if score is not None and score > best:
-                    best, at = score, i
-            if at < 0:
-                return parts
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts, score = list(text), self.score.get
+        pairs = [score(a + b, _FORBIDDEN) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > _FORBIDDEN:
+            i = pairs.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = score(parts[i - 1] + parts[i], _FORBIDDEN)
+            if i < len(pairs):
+                pairs[i] = score(parts[i] + parts[i + 1], _FORBIDDEN)
+        return parts
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether the two pieces are neighbours in some encoding; '' is the start of a text."""
@@ -127,6 +129,8 @@ class PieceModel:
         return self._ids(pieces[::-1])
 
     def _encode_word(self, word: str) -> bytes:
+        if len(word) <= _REMEMBERED:
+            return np.array(self._ids(self._merged(word)), "<i4").tobytes()
         last = self._reach(word, (0, 0), len(word))
         pieces, at = [], len(word)
         while at:
