@@ -6,7 +6,9 @@ arrive, and a hot key costs nothing extra.
 
 * Heavy hitters use Spark's ``approx_top_k`` (a frequent-items sketch).  With
   ``max_items_tracked`` items the count error is at most a few multiples of
-  ``N / max_items_tracked`` for ``N`` rows.
+  ``N / max_items_tracked`` for ``N`` rows.  The sketches of all input
+  partitions are merged in ``MERGE_GROUPS`` groups first, so the last task
+  merges a fixed number of them.
 * Distinct counts use Spark's DataSketches HLL sketch (``hll_sketch_agg``),
   whose relative standard error is about ``1.04 / sqrt(2^lg_config_k)``
   (0.8% at the default 14) and which stays compact for small groups.
@@ -23,10 +25,28 @@ from pyspark.sql import functions as F
 DEFAULT_ITEMS_TRACKED = 100_000
 
 
+#: How many groups of input partitions merge their sketches before the last merge.
+MERGE_GROUPS = 256
+
+
 def _key(df: DataFrame, key: str) -> DataFrame:
     return df.select(F.coalesce(F.col(key), F.lit("")).alias(key))
 
 
+def _most_frequent(keyed: DataFrame, key: str, k: int, max_items_tracked: int) -> DataFrame:
+    """One row, or none for no input: ``top``, the ``k`` most frequent keys with counts, and all rows, ``_n``."""
+    group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group")
+    merged = keyed.select(key, group).groupBy("_group").agg(
+        F.expr(f"approx_top_k_accumulate(`{key}`, {int(max_items_tracked)})").alias("sketch"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    # Grouped by a constant, as there is no sketch of nothing.
+    return merged.groupBy(F.lit(0)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {int(max_items_tracked)})").alias("sketch"),
+        F.sum("_n").alias("_n"),
+    ).select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("top"), "_n")
+
+
 def heavy_hitters(
     df: DataFrame,
     key: str,
@@ -44,10 +64,7 @@ def heavy_hitters(
     """
     threshold = (min_share + guard_share) / 2.0
     k = int(math.floor(1.0 / threshold)) + 1
-    sketch = _key(df, key).agg(
-        F.expr(f"approx_top_k(`{key}`, {k}, {int(max_items_tracked)})").alias("top"),
-        F.count(F.lit(1)).alias("_n"),
-    )
+    sketch = _most_frequent(_key(df, key), key, k, max_items_tracked)
     items = sketch.select("_n", F.explode("top").alias("_t")).select(
         F.col("_t.item").alias(key),
         F.col("_t.count").cast("double").alias(name),
@@ -70,9 +87,9 @@ def approx_top(
     list), so the winner and its count are exact among them.
     """
     keyed = _key(df, key)
-    proposed = keyed.agg(
-        F.expr(f"approx_top_k(`{key}`, {int(candidates)}, {int(max_items_tracked)})").alias("top")
-    ).select(F.explode("top.item").alias(key))
+    proposed = _most_frequent(keyed, key, candidates, max_items_tracked).select(
+        F.explode("top.item").alias(key)
+    )
     counted = (
         keyed.join(F.broadcast(proposed), key, "left_semi")
         .groupBy(key)

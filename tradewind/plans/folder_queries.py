@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import sketches
-from tradewind.plans import lineitem, loading, reports
+from tradewind.plans import clean_trades, lineitem, loading, reports
 from tradewind.plans.record_queries import records, trades
 from tradewind.plans.requests import requested_reports as answer_requests
+from tradewind.plans.trade_totals import TradeTotals
 from tradewind.schema import TRANSACTIONS
 from tradewind.session import scratch_path
 from tradewind.sources.report_text import write_report
@@ -105,6 +106,22 @@ def publish_trades_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return loading.read_trades_by_year(spark, path)
 
 
+def publish_clean_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the records as clean trades and reads the table back."""
+    path = scratch_path(spark, "clean-trades")
+    clean_trades.publish_clean_trades(records(spark, folder), path)
+    return clean_trades.read_clean_trades(spark, path)
+
+
+def refresh_trade_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the totals of files that an earlier load committed, then adds all others."""
+    lines = read_table(spark, folder, "trade_lines")
+    committed = read_table(spark, folder, "ingest_log").where("status = 'committed'")
+    totals = TradeTotals(spark, scratch_path(spark, "trade-totals"))
+    totals.refresh(lines.join(committed.select("source_file"), "source_file", "left_semi"))
+    return totals.rows(newest=totals.refresh(lines))
+
+
 def render_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Writes transactions per year as report text and reads the lines back."""
     path = scratch_path(spark, "report-text")

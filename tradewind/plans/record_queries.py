@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.functions.weight import lenient_weight, strict_weight
 from tradewind.operators import filters
-from tradewind.plans import reports
+from tradewind.plans import reports, trade_analysis
 from tradewind.plans.trades import records_as_trades
 from tradewind.sources.tables import read_table
 
@@ -160,6 +160,21 @@ def weight_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weight_quality_profile(records(spark, folder))
 
 
+def country_trade_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports, imports, balance and best export of every country and year."""
+    return trade_analysis.country_trade_profile(records(spark, folder))
+
+
+def comparative_advantage(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every country specialises in exporting every commodity code, per year."""
+    return trade_analysis.comparative_advantage(records(spark, folder))
+
+
+def estimate_missing_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights estimated from values, for records without a usable one."""
+    return trade_analysis.estimate_missing_weights(records(spark, folder))
+
+
 def cast_weight_lenient(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's weight as BIGINT; blank and bad values NULL."""
     return records(spark, folder).select("record_id", lenient_weight("weight_kg").alias("weight"))

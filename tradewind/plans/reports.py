@@ -161,6 +161,9 @@ def weight_quality_profile(records: DataFrame, raw: str = "weight_kg") -> DataFr
 
 # ------------------------------------------------------------- all eight at once
 
+#: The reports with one row per year; the others have one row.
+YEARLY_REPORTS = ("transactions_per_year", "heaviest_commodity_per_year")
+
 REPORT_NAMES = [
     "top_country",
     "top_commodity_in_country",
@@ -202,14 +205,13 @@ def all_reports(
     """
     keys = [F.coalesce(F.col(k), F.lit("")).alias(k) for k in ("country", "year", "commodity")]
     # Filters test the raw values, so a NULL country or year never matches.
-    in_country = F.col("_raw_country") == F.lit(country)
-    in_year = F.col("_raw_year") == F.lit(year)
+    in_country, in_year = F.col("_in_country"), F.col("_in_year")
     totals = (
         trades.select(
             *keys,
             "weight",
-            F.col("country").alias("_raw_country"),
-            F.col("year").alias("_raw_year"),
+            (F.col("country") == F.lit(country)).alias("_in_country"),
+            (F.col("year") == F.lit(year)).alias("_in_year"),
         )
         .groupingSets(
             [["country"], ["year"], ["commodity"], ["year", "commodity"]],
@@ -248,8 +250,7 @@ def all_reports(
         ),
     )
     unfolded = totals.select(F.explode(candidates).alias("c")).select("c.*")
-    per_group = ("transactions_per_year", "heaviest_commodity_per_year")
-    global_reports = [name for name in REPORT_NAMES if name not in per_group]
+    global_reports = [name for name in REPORT_NAMES if name not in YEARLY_REPORTS]
     seeds = trades.sparkSession.createDataFrame(
         [(name, "", "", 0) for name in global_reports],
         "report string, group string, key string, measure bigint",

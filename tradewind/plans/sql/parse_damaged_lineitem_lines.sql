@@ -7,4 +7,5 @@ WITH trades AS (
   JOIN nation ON s_nationkey = n_nationkey
 )
 SELECT country, year, commodity, CASE WHEN bucket <> 4 THEN weight END AS weight
-FROM trades WHERE bucket NOT IN (0, 1, 2)
+FROM trades WHERE bucket NOT IN (0, 1, 2) AND country IS NOT NULL AND year IS NOT NULL
+  AND commodity IS NOT NULL AND (weight IS NOT NULL OR bucket = 4)

@@ -37,6 +37,9 @@ DEFAULT_HEADER_LINE = (
     "quantity_name;quantity;category"
 )
 
+# The code of records that stand for all commodities of a country together.
+ALL_COMMODITIES_CODE = "TOTAL"
+
 # Report parameters used when the caller gives none.
 DEFAULT_COUNTRY = "Brazil"
 DEFAULT_YEAR = "2016"
