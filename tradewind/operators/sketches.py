@@ -41,7 +41,7 @@ def _most_frequent(keyed: DataFrame, key: str, k: int, max_items_tracked: int) -
         F.count(F.lit(1)).alias("_n"),
     )
     # Grouped by a constant, as there is no sketch of nothing.
-    return merged.groupBy(F.lit(0)).agg(
+    return merged.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {int(max_items_tracked)})").alias("sketch"),
         F.sum("_n").alias("_n"),
     ).select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("top"), "_n")
