@@ -52,7 +52,7 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
 
     def encode(self, text: str) -> bytes:
