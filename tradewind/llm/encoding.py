@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from functools import lru_cache
 
@@ -77,7 +78,11 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def worker_encoder(path: str, dtype: str) -> TextEncoder:
-    """One encoder per Python worker, kept between its tasks."""
+    """One encoder per Python worker, kept between its tasks.
+
+    It uses one thread, as Spark runs a task on every core already.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(path, dtype)
 
 
