@@ -59,10 +59,11 @@ def test_rejected_lines_aggregate_per_line_before_per_file(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-def test_sketches_are_single_pass_aggregates(spark, sf001):
-    plan = _plan(folder_queries.approx_commodity_counts(spark, sf001))
-    assert "approx_top_k" in plan
-    assert "Exchange hashpartitioning" not in plan
+def test_sketches_merge_in_groups_of_partitions_in_one_pass(spark, sf001):
+    plan = _final_plan(folder_queries.approx_commodity_counts(spark, sf001)).split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 1
+    assert "partial_approx_top_k_accumulate" in plan and "partial_approx_top_k_combine" in plan
+    assert "Exchange hashpartitioning(_group" in plan and "hashpartitioning(commodity" not in plan
 
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
