@@ -160,7 +160,12 @@ def test_fingerprints_add_up(spark):
     assert tuple(found) == (True, True, 1.0, 0.0)
 
 
-def test_repeated_passages_match_brute_force(docs, rows):
+def test_repeated_passages_match_brute_force(spark, docs, rows):
+    # Copies with a changed byte here and there share only parts of their runs.
+    whole = _text(120, 99)
+    edited = [whole[:i] + "#" + whole[i + 1 :] for i in (30, 75, 76, 200, 333)]
+    rows = [*rows, *[(100 + i, x, "clash", i) for i, x in enumerate([whole, *edited, "ab" * 90])]]
+    docs = spark.createDataFrame(rows, docs.schema)
     texts = [(r[1] or "").encode() for r in rows]
     seen = Counter(x[i : i + 40] for x in texts for i in range(len(x) - 39))
     expected = []

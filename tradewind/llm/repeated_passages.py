@@ -38,50 +38,71 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, batches: int = 4, text
     matched_path = scratch_path(spark, "matched-runs")
     runs.drop("batch").join(index.matched(), ["suffix", "run"]).write.parquet(matched_path)
     matched = spark.read.parquet(matched_path)
-    whole = matched.where("whole").select(
-        "text_key", "start", (F.col("start") + F.col("size") + min_bytes - 1).alias("end")
-    )
-
-    # One run of each kind stands for its copies when strings are compared.
-    unlike = (
-        matched.where("differs")
-        .groupBy("suffix", "run")
-        .agg(F.min(F.struct("text_key", "start", "size", "whole")).alias("one"))
-        .select("one.*")
-    )
-    unlike_path = scratch_path(spark, "unlike-runs")
-    unlike.groupBy("text_key").agg(F.collect_list(F.struct("start", "size", "whole")).alias("runs")).write.parquet(
-        unlike_path
-    )
-    looked_at = spark.read.parquet(unlike_path)
+    end = (F.col("start") + F.col("size") + min_bytes - 1).alias("end")
+    found = matched.where("whole").select("text_key", "start", end)
+
+    # Runs that only start alike are compared in pieces of some strings, and
+    # pieces that have most bytes in common string by string.
+    one = F.struct("text_key", "start", "size", "ahead", "whole")
+    kinds = matched.where("differs").groupBy("suffix", "run").agg(F.min(one).alias("one"))
+    unlike = _unlike(kinds.select("suffix", "one.*"), "suffix")
+    for width in (max(1, min_bytes // 16), 1):
+        pieces = _pieces(docs, unlike, width, min_bytes, text_col)
+        kinds = pieces.groupBy("core", "piece").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("one"))
+        again = pieces.where("not whole").join(kinds.where("n > 1"), ["core", "piece"], "left_semi")
+        found = found.union(again.select("text_key", "start", end))
+        whole = (F.col("one.whole") | (F.col("n") > 1)).alias("whole")
+        unlike = _unlike(kinds.select("core", *[f"one.{x}" for x in ("text_key", "start", "size", "ahead")], whole), "core")
+    # Sets are merged before the shuffle, so copies of one text add little to it.
+    return found.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
+def _unlike(kinds: DataFrame, key: str) -> DataFrame:
+    """Those that share ``key`` with others, unless all of them are known to repeat as a whole."""
+    shared = kinds.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("done"))
+    return kinds.join(shared.where("n > 1 and not done"), key, "left_semi").drop(key)
+
+
+def _pieces(docs: DataFrame, runs: DataFrame, width: int, min_bytes: int, text_col: str) -> DataFrame:
+    """The given runs in pieces of up to ``width`` strings, cut at fixed distances from the anchor.
+
+    ``core`` is the hash of the bytes that all strings of such a piece have in
+    common, so equal strings are in pieces of equal core; ``piece`` is that of
+    all its bytes.
+    """
+    spark = docs.sparkSession
+    runs_path, pieces_path = scratch_path(spark, "unlike-runs"), scratch_path(spark, "compared-pieces")
+    runs.groupBy("text_key").agg(
+        F.collect_list(F.struct("start", "size", "ahead", "whole")).alias("runs")
+    ).write.parquet(runs_path)
+    by_text = spark.read.parquet(runs_path)
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, chosen in zip(*(batch[x].to_pylist() for x in ("text_key", "text", "runs")), strict=True):
                 data = np.frombuffer(text.encode(), np.uint8)
+                found = []
                 for run in chosen:
+                    anchor = run["start"] + run["ahead"]
                     places = np.arange(run["start"], run["start"] + run["size"])
-                    hashes = span_hashes(data, places, places + min_bytes)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(hashes.view(np.int64)), pa.array([key] * len(places), pa.binary()),
-                            pa.array(places), pa.array([run["whole"]] * len(places)),
-                        ],
-                        names=["string", "text_key", "start", "whole"],
-                    )
-
-    strings_path = scratch_path(spark, "compared-strings")
-    chosen_texts(docs, looked_at, text_col).join(looked_at, "text_key").mapInArrow(
-        strings, "string long, text_key binary, start long, whole boolean"
-    ).write.parquet(strings_path)
-    compared = spark.read.parquet(strings_path)
-    twice = compared.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    partial = (
-        compared.where("not whole")
-        .join(twice, "string")
-        .select("text_key", "start", (F.col("start") + min_bytes).alias("end"))
-    )
-    return whole.union(partial).distinct().groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+                    number = (anchor - places) // width
+                    first = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]]))
+                    sizes = np.diff(np.append(first, len(places)))
+                    starts, shared = places[first], anchor - number[first] * width
+                    core = span_hashes(data, shared, shared + min_bytes - width + 1)
+                    piece = span_hashes(data, starts, starts + sizes + min_bytes - 1) if width > 1 else core
+                    found.append((core.view(np.int64), piece.view(np.int64), starts, sizes, anchor - starts, np.full(len(first), run["whole"])))
+                core, piece, starts, sizes, ahead, whole = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(core), pa.array(piece), pa.array([key] * len(core), pa.binary()), pa.array(starts),
+                     pa.array(sizes.astype(np.int32)), pa.array(ahead.astype(np.int32)), pa.array(whole)],
+                    names=["core", "piece", "text_key", "start", "size", "ahead", "whole"],
+                )
+
+    chosen_texts(docs, by_text, text_col).join(by_text, "text_key").mapInArrow(
+        cut, "core long, piece long, text_key binary, start long, size int, ahead int, whole boolean"
+    ).write.parquet(pieces_path)
+    return spark.read.parquet(pieces_path)
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:

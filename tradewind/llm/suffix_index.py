@@ -9,7 +9,7 @@ the alphabet, which brings them together as well.
 
 A ``run`` is all successive strings with one anchor.  Runs that occur twice as a
 whole repeat in all their bytes.  Runs that start alike and then differ may
-still share strings; those are told apart string by string.
+still share strings; those are compared piece by piece.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tradewind.llm.words import span_hashes
 from tradewind.session import scratch_path
 
-RUN_SCHEMA = "text_key binary, start long, size long, suffix long, run long"
+RUN_SCHEMA = "text_key binary, start long, size int, ahead int, suffix long, run long"
 _BLOCK = 1 << 21
 
 
@@ -40,8 +40,9 @@ def _window_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:n], before[width - 1 : width - 1 + n])
 
 
-def find_runs(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of a text: first string, number of strings, hash of the anchor's part, hash of all bytes.
+def find_runs(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """The runs of a text: first string, number of strings, how far ahead of the
+    first string's start the anchor is, hash of the anchor's part, hash of all bytes.
 
     Long texts are read in blocks; a block's last run may be cut short, which
     costs a closer look at it but changes no result.
@@ -58,28 +59,29 @@ def find_runs(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray,
         starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
         sizes = np.diff(np.append(starts, len(anchors)))
         whole = span_hashes(block, starts, starts + sizes + min_bytes - 1)
-        found.append((starts + low, sizes, hashes[anchors[starts].astype(np.int64)], whole))
+        chosen = anchors[starts].astype(np.int64)
+        found.append((starts + low, sizes, chosen - starts, hashes[chosen], whole))
     if not found:
-        return tuple(np.zeros(0, x) for x in (np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, x) for x in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def suffix_runs(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """``text_key``, ``start``, ``size``, ``suffix`` and ``run`` of every run of every row."""
+    """``text_key``, ``start``, ``size``, ``ahead``, ``suffix`` and ``run`` of every run of every row."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(batch["text_key"], batch["text"].cast(pa.large_binary()), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.zeros(0, np.uint8)
-                starts, sizes, suffixes, runs = find_runs(data, min_bytes)
+                starts, sizes, ahead, suffixes, runs = find_runs(data, min_bytes)
                 if len(starts):
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([key.as_py()] * len(starts), pa.binary()),
-                            pa.array(starts), pa.array(sizes.astype(np.int64)),
+                            pa.array(starts), pa.array(sizes.astype(np.int32)), pa.array(ahead.astype(np.int32)),
                             pa.array(suffixes.view(np.int64)), pa.array(runs.view(np.int64)),
                         ],
-                        names=["text_key", "start", "size", "suffix", "run"],
+                        names=["text_key", "start", "size", "ahead", "suffix", "run"],
                     )
 
     return texts.select("text_key", "text").mapInArrow(read, RUN_SCHEMA)
@@ -87,14 +89,15 @@ def suffix_runs(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 @dataclass
 class SuffixIndex:
-    """Levels of sorted suffix tables; level ``i`` holds ``2**i`` batches.
+    """Levels of sorted suffix tables, the largest first; each holds ``2**i`` batches.
 
-    ``add`` scans a new batch against all levels and then merges levels of
-    equal size, so each suffix is rewritten once per doubling.
+    ``add`` scans a new batch against all levels.  Levels of equal size merge
+    before the next batch comes, so each suffix is rewritten once per doubling,
+    and never after the last batch.
     """
 
     spark: SparkSession
-    levels: dict[int, str] = field(default_factory=dict)
+    levels: list[tuple[int, str]] = field(default_factory=list)
     matches: list[str] = field(default_factory=list)
 
     def _write(self, table: DataFrame, name: str) -> str:
@@ -102,32 +105,37 @@ class SuffixIndex:
         table.write.parquet(path)
         return path
 
-    def _sorted(self, runs: DataFrame, count: str) -> DataFrame:
-        merged = runs.groupBy("suffix", "run").agg(F.expr(count).alias("n"))
-        return merged.sortWithinPartitions("suffix", "run")
+    def _write_level(self, runs: DataFrame, count: str) -> str:
+        counted = runs.groupBy("suffix", "run").agg(F.expr(count).alias("n"))
+        return self._write(counted.sortWithinPartitions("suffix", "run"), "suffix-level")
+
+    def _merge_equal(self) -> None:
+        batches, equal = 1, []
+        while self.levels and self.levels[-1][0] == batches:
+            equal.append(self.levels.pop()[1])
+            batches *= 2 if len(equal) > 1 else 1
+        if len(equal) > 1:
+            self.levels.append((batches, self._write_level(self.spark.read.parquet(*equal), "sum(n)")))
+        elif equal:
+            self.levels.append((1, equal[0]))
 
     def add(self, batch: DataFrame) -> None:
         """Adds the runs (``suffix``, ``run``) of a batch and notes every match that it brings."""
-        path = self._write(self._sorted(batch, "count(1)"), "suffix-level")
-        new = self.spark.read.parquet(path)
-        met = new
+        self._merge_equal()
+        path = self._write_level(batch, "count(1)")
+        met = new = self.spark.read.parquet(path)
         if self.levels:
-            stored = self.spark.read.parquet(*self.levels.values())
-            met = new.union(stored.join(new.select("suffix").distinct(), "suffix", "left_semi"))
-        met = met.groupBy("suffix", "run").agg(F.sum("n").alias("n"))
-        by_suffix = met.groupBy("suffix").agg((F.min("run") != F.max("run")).alias("differs"))
-        found = met.join(by_suffix, "suffix").where("n > 1 or differs")
+            stored = self.spark.read.parquet(*[level for _, level in self.levels])
+            met = new.union(stored.join(new, "suffix", "left_semi"))
+            met = met.groupBy("suffix", "run").agg(F.sum("n").alias("n"))
+        by_suffix = met.groupBy("suffix").agg(
+            (F.min("run") != F.max("run")).alias("differs"), F.sum("n").alias("all")
+        )
+        found = met.join(by_suffix.where("all > 1").drop("all"), "suffix").where("n > 1 or differs")
         self.matches.append(
             self._write(found.select("suffix", "run", (F.col("n") > 1).alias("whole"), "differs"), "suffix-matches")
         )
-        rank, equal = 0, [path]
-        while rank in self.levels:
-            equal.append(self.levels.pop(rank))
-            rank += 1
-        if rank:
-            merged = self._sorted(self.spark.read.parquet(*equal), "sum(n)")
-            path = self._write(merged, "suffix-level")
-        self.levels[rank] = path
+        self.levels.append((1, path))
 
     def matched(self) -> DataFrame:
         """``suffix``, ``run``, whether the whole run occurs twice, and whether others start like it."""
