@@ -44,23 +44,22 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, batches: int = 4, text
     # Runs that only start alike are compared in pieces of some strings, and
     # pieces that have most bytes in common string by string.
     one = F.struct("text_key", "start", "size", "ahead", "whole")
-    kinds = matched.where("differs").groupBy("suffix", "run").agg(F.min(one).alias("one"))
-    unlike = _unlike(kinds.select("suffix", "one.*"), "suffix")
+    unlike = matched.where("unlike").groupBy("suffix", "run").agg(F.min(one).alias("one")).select("one.*")
     for width in (max(1, min_bytes // 16), 1):
         pieces = _pieces(docs, unlike, width, min_bytes, text_col)
         kinds = pieces.groupBy("core", "piece").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("one"))
         again = pieces.where("not whole").join(kinds.where("n > 1"), ["core", "piece"], "left_semi")
         found = found.union(again.select("text_key", "start", end))
         whole = (F.col("one.whole") | (F.col("n") > 1)).alias("whole")
-        unlike = _unlike(kinds.select("core", *[f"one.{x}" for x in ("text_key", "start", "size", "ahead")], whole), "core")
+        unlike = _unlike(kinds.select("core", *[f"one.{x}" for x in ("text_key", "start", "size", "ahead")], whole))
     # Sets are merged before the shuffle, so copies of one text add little to it.
     return found.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def _unlike(kinds: DataFrame, key: str) -> DataFrame:
-    """Those that share ``key`` with others, unless all of them are known to repeat as a whole."""
-    shared = kinds.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("done"))
-    return kinds.join(shared.where("n > 1 and not done"), key, "left_semi").drop(key)
+def _unlike(kinds: DataFrame) -> DataFrame:
+    """The pieces that share their core with others, unless all of those repeat as a whole."""
+    shared = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("done"))
+    return kinds.join(shared.where("n > 1 and not done"), "core", "left_semi").drop("core")
 
 
 def _pieces(docs: DataFrame, runs: DataFrame, width: int, min_bytes: int, text_col: str) -> DataFrame:

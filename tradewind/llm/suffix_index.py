@@ -132,15 +132,15 @@ class SuffixIndex:
             (F.min("run") != F.max("run")).alias("differs"), F.sum("n").alias("all")
         )
         found = met.join(by_suffix.where("all > 1").drop("all"), "suffix").where("n > 1 or differs")
-        self.matches.append(
-            self._write(found.select("suffix", "run", (F.col("n") > 1).alias("whole"), "differs"), "suffix-matches")
-        )
+        self.matches.append(self._write(found.select("suffix", "run", (F.col("n") > 1).alias("whole")), "suffix-matches"))
         self.levels.append((1, path))
 
     def matched(self) -> DataFrame:
-        """``suffix``, ``run``, whether the whole run occurs twice, and whether others start like it."""
-        return (
-            self.spark.read.parquet(*self.matches)
-            .groupBy("suffix", "run")
-            .agg(F.max("whole").alias("whole"), F.max("differs").alias("differs"))
-        )
+        """``suffix``, ``run``, ``whole`` and ``unlike`` of runs that meet others.
+
+        ``whole`` runs occur twice.  ``unlike`` ones start like others and may
+        share strings with them; not so if all those that start alike are whole.
+        """
+        runs = self.spark.read.parquet(*self.matches).groupBy("suffix", "run").agg(F.max("whole").alias("whole"))
+        unlike = (F.count(F.lit(1)) > 1) & ~F.min("whole")
+        return runs.join(runs.groupBy("suffix").agg(unlike.alias("unlike")), "suffix")
