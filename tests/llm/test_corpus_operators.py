@@ -110,22 +110,40 @@ def test_shards_fit_their_limit(spark, docs, rows, limit):
     assert not any(a != b and b.startswith(a) for a in prefixes for b in prefixes)
 
 
-def test_similar_documents_match_brute_force(docs, rows):
+def _linked(rows, size, percent):
+    """The id, number of shingles and smallest linked id of each row, from comparing all pairs."""
     sets = []
     for r in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (r[1] or "").lower())
-        sets.append({tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     group = list(range(len(rows)))
     for _ in rows:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 60 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
     lowest = [min((rows[j][0] for j in range(len(rows)) if group[j] == g and rows[j][0] is not None), default=None) for g in group]
+    return [(r[0], len(s), x) for r, s, x in zip(rows, sets, lowest)]
+
+
+def test_similar_documents_match_brute_force(docs, rows):
     found = link_similar(docs, words=3, percent=60).select("doc_id", "n_shingles", "component_id")
-    assert _sorted(tuple(r) for r in found.collect()) == _sorted(
-        (r[0], len(s), x) for r, s, x in zip(rows, sets, lowest)
-    )
+    assert _sorted(tuple(r) for r in found.collect()) == _sorted(_linked(rows, 3, 60))
+
+
+def test_copied_texts_link_to_a_longer_version(spark):
+    # Invented texts: 270 shingles in ten copies, and a version with 30 more, which is exactly 90 % alike.
+    rows, groups = [], (4, 16, 22, 30)
+    for group in groups:
+        words = [f"w{group}x{i}" for i in range(304)]
+        random.Random(group).shuffle(words)
+        rows += [(20 * group + i, " ".join(words[:274])) for i in range(10)]
+        rows.append((20 * group + 10, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = link_similar(docs, words=5, percent=90).select("doc_id", "n_shingles", "component_id")
+    expected = _linked(rows, 5, 90)
+    assert [x for _, _, x in expected] == [20 * group for group in groups for _ in range(11)]
+    assert _sorted(tuple(r) for r in found.collect()) == _sorted(expected)
 
 
 def test_benchmark_passages(spark, docs, rows):

@@ -6,7 +6,9 @@ follow (the first ``n - ceil(n * percent / 100) + 1`` of ``n``).  Two different
 orders are used: candidates come from the first, and must also share one of
 their first shingles in the second, before their whole sets are compared.
 Both orders put shingles that many documents share last, so that a common
-passage joins few candidates.
+passage joins few candidates.  Each of those has a place of its own: if the
+equally common ones of a copied text shared a place, its versions could each
+take others of them first and never meet.
 
 Components are needed, not all links.  Candidates first meet only the smallest
 set that shares their shingle; what that links is one component, and only
@@ -30,9 +32,18 @@ from tradewind.session import scratch_path
 #: Shingles that the orders treat as common: this many at most, seen this often.
 MAX_COMMON, LEAST_COMMON = 1 << 17, 8
 _LOCAL_BLOCK, _LOCAL_COMMON = 1 << 22, 1 << 14
+#: Texts whose words are in memory at once.
+_TEXTS = 500
 _ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, as hashes of words take several times the memory of the text."""
+    for batch in batches:
+        for start in range(0, max(1, batch.num_rows), _TEXTS):
+            yield batch.slice(start, _TEXTS)
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
@@ -50,16 +61,29 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield window_hashes(hashes[low:high], max(1, high - low))[:1]
 
 
-def _first_members(held: np.ndarray, common: np.ndarray, percent: int) -> list[np.ndarray]:
+def _common_places(values: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The place of each common shingle in each order: after all others, by count and then by hash."""
+    found = []
+    for seed in _ORDERS:
+        place = np.empty(len(values), np.uint64)
+        ascending = np.lexsort((scrambled(values ^ np.uint64(seed)), counts))
+        place[ascending] = np.arange(len(values), dtype=np.uint64) + np.uint64(1 << 63)
+        found.append(place)
+    return found
+
+
+def _first_members(
+    held: np.ndarray, common: tuple[np.ndarray, list[np.ndarray]], percent: int
+) -> list[np.ndarray]:
     """The first members of a set in each order, as many as a link can't avoid."""
     n = len(held)
     size = n + 1 + (-percent * n) // 100
     found = []
     rank = np.searchsorted(common[0], held)
     is_common = np.take(common[0], rank, mode="clip") == held if len(common[0]) else np.zeros(n, bool)
-    for seed in _ORDERS:
+    for seed, common_place in zip(_ORDERS, common[1], strict=True):
         place = scrambled(held ^ np.uint64(seed)) >> np.uint64(1)
-        place[is_common] = common[1][rank[is_common]]
+        place[is_common] = common_place[rank[is_common]]
         found.append(held[np.argpartition(place, size - 1)[:size]] if size < n else held)
     return found
 
@@ -100,7 +124,7 @@ def link_similar(
             return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(kinds))
 
         kinds = None
-        for batch in batches:
+        for batch in _pieces(batches):
             kinds = kinds or [
                 batch.schema.field("doc_id"), batch.schema.field("text_key"),
                 pa.field("set_key", pa.binary()), pa.field("n_shingles", pa.int64()),
@@ -138,14 +162,14 @@ def link_similar(
     )
     values = most["shingle"].to_numpy(np.int64).view(np.uint64)
     ascending = np.argsort(values)
-    counts = most["n"].to_numpy(np.int64).astype(np.uint64) + np.uint64(1 << 63)
-    common = spark.sparkContext.broadcast((values[ascending], counts[ascending]))
+    values, counts = values[ascending], most["n"].to_numpy(np.int64)[ascending]
+    common = spark.sparkContext.broadcast((values, _common_places(values, counts)))
 
     # Different sets of fewer members can't be that alike.
     least_size = -(-percent // (100 - percent)) if percent < 100 else 1 << 62
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             found = []
             for key, held in zip(batch["text_key"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
                 if len(held) >= least_size:
@@ -252,7 +276,7 @@ class _Comparison:
         wanted = distinct.join(shared.select("member").distinct(), "member", "left_semi")
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _pieces(batches):
                 sets = [x.view(np.int64) for x in shingle_sets(batch["text"], words)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["text_key"], pa.array(sets, pa.list_(pa.int64()))], names=["text_key", "held"]
