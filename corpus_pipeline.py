@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.contents import text_key
-from tradewind.llm.decontamination import find_passages
+from tradewind.llm.decontamination import count_words, find_passages
 from tradewind.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from tradewind.llm.personal_data import mask_personal_data
 from tradewind.llm.sentence_pieces import encode_pieces
@@ -44,9 +44,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold ten successive words of a benchmark item."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    copied = found.where("n_hit > 0").select(F.col("text_key").alias("_text_key")).distinct()
+    """Drops documents that hold ten successive words of a benchmark item.
+
+    A shorter item, such as a one-word answer, also stands in texts that have
+    nothing to do with it, so only documents without any other word go.
+    """
+    items = read_table(spark, sf_dir, "benchmark").select(count_words(F.col("text")).alias("size"), "text")
+    found = find_passages(docs, items, window=10, item_id_col="size")
+    copied = found.where("exists(item_ids, x -> int(x) >= 10 or int(x) = n_words)").select(F.col("text_key").alias("_text_key")).distinct()
     keyed = docs.withColumn("_text_key", text_key(F.col("text")))
     return keyed.join(copied, "_text_key", "left_anti").select(docs.columns)
 

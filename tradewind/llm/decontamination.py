@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm.contents import text_key
@@ -24,6 +24,11 @@ from tradewind.session import scratch_path
 SHINGLE = 3
 
 
+def count_words(text: Column) -> Column:
+    """How many words a text has, by the same rule as :func:`find_passages`."""
+    return F.size(F.regexp_extract_all(text, F.lit(r"[0-9A-Za-z[^\x00-\x7F]]+"), F.lit(0)))
+
+
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all lower-cased words, and how many precede each text."""
     data, offsets = text_bytes(texts, lower=True)
