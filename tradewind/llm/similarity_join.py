@@ -10,9 +10,14 @@ passage joins few candidates.  Each of those has a place of its own: if the
 equally common ones of a copied text shared a place, its versions could each
 take others of them first and never meet.
 
-Components are needed, not all links.  Candidates first meet only the smallest
-set that shares their shingle; what that links is one component, and only
-pairs between different components are compared afterwards.
+Where two texts first share a shingle also bounds how many they can share in
+all.  Texts built from one template that each add more of their own than a link
+allows meet only at places that rule a link out, and are never paired.
+
+Components are needed, not all links.  Each text first meets only one of the
+smallest sets that share a shingle with it; what that links is one component,
+and only pairs between different components are compared afterwards.  Whole
+sets are read only for pairs that pass both orders.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.llm.components import connected_components
@@ -75,7 +80,7 @@ def _common_places(values: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
 def _first_members(
     held: np.ndarray, common: tuple[np.ndarray, list[np.ndarray]], percent: int
 ) -> list[np.ndarray]:
-    """The first members of a set in each order, as many as a link can't avoid."""
+    """The first members of a set in each order, as many as a link can't avoid, in that order."""
     n = len(held)
     size = n + 1 + (-percent * n) // 100
     found = []
@@ -84,10 +89,36 @@ def _first_members(
     for seed, common_place in zip(_ORDERS, common[1], strict=True):
         place = scrambled(held ^ np.uint64(seed)) >> np.uint64(1)
         place[is_common] = common_place[rank[is_common]]
-        found.append(held[np.argpartition(place, size - 1)[:size]] if size < n else held)
+        first = np.argpartition(place, size - 1)[:size] if size < n else np.arange(n)
+        found.append(held[first[np.argsort(place[first])]])
     return found
 
 
+def shared_shingles(distinct: DataFrame, percent: int) -> DataFrame:
+    """``shingle``, ``member``, ``size``, ``place`` and ``pivot`` where a link may start.
+
+    ``distinct`` has ``member``, ``size`` and ``first`` (shingles in the first
+    order).  The smaller text of a link has the first shingle that both share so
+    early that enough of its own follow.  A shingle that no text has that early
+    starts no link.  The pivot is the smallest text that does.
+    """
+    postings = distinct.select(F.posexplode("first").alias("place", "shingle"), "member", "size").withColumn(
+        "place", F.col("place") + 1
+    )
+    early = (F.col("size") - F.col("place") + 1) * (100 + percent) >= F.col("size") * (2 * percent)
+    several = postings.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.when(early, F.struct("size", "member", "place"))).alias("pivot")
+    )
+    return postings.join(several.where("n > 1 and pivot is not null").drop("n"), "shingle")
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether texts that first share a shingle at these places can have enough in common."""
+    a_size, b_size = F.col(f"{a}size"), F.col(f"{b}size")
+    most = F.least(a_size - F.col(f"{a}place"), b_size - F.col(f"{b}place")) + 1
+    return most * (100 + percent) >= (a_size + b_size) * percent
+
+
 def link_similar(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -191,25 +222,23 @@ def link_similar(
     ).withColumn("member", F.monotonically_increasing_id()).write.parquet(sets_once_path)
     distinct = spark.read.parquet(sets_once_path)
 
-    # Members by the shingles that they share with another.
     shared_path = scratch_path(spark, "shared-shingles")
-    postings = distinct.select(F.explode("first").alias("shingle"), "member", "size")
-    several = postings.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("size", "member")).alias("pivot")
-    )
-    postings.join(several.where("n > 1"), "shingle").write.parquet(shared_path)
+    shared_shingles(distinct, percent).write.parquet(shared_path)
     shared = spark.read.parquet(shared_path)
 
-    compare = _Comparison(rows, distinct, shared, words, percent)
-    alike = F.col("a_size") * 100 >= F.col("b_size") * percent
-    to_pivot = shared.where("member <> pivot.member").select(
-        F.col("pivot.member").alias("a"), F.col("pivot.size").alias("a_size"),
-        F.col("member").alias("b"), F.col("size").alias("b_size"),
+    to_pivot = (
+        shared.where(F.col("member") != F.col("pivot.member"))
+        .where(_may_link("pivot.", "", percent))
+        .groupBy("member", F.col("pivot.member").alias("a"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("member")
+        .agg(F.max(F.struct("n", "a")).alias("best"))
+        .select("best.a", F.col("member").alias("b"))
     )
-    links = compare.links(to_pivot.where(alike).select("a", "b"))
+    links = _links(rows, distinct, to_pivot, words, percent)
     parts = _components(spark, links)
 
-    labelled = shared.select("shingle", "member", "size").join(
+    labelled = shared.select("shingle", "member", "size", "place").join(
         parts.withColumnRenamed("node", "member"), "member", "left"
     ).withColumn("component", F.coalesce("component", "member"))
     # In each shingle's list, members outside its largest component meet all others.
@@ -223,15 +252,15 @@ def link_similar(
     )
     apart = labelled.join(largest, "shingle")
     ones = apart.where("component <> largest").select(
-        "shingle", F.col("member").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_part")
+        "shingle", *[F.col(x).alias(f"x_{x}") for x in ("member", "size", "place", "component")]
     )
     across = (
         ones.join(apart, "shingle")
-        .where("x_part <> component and (component = largest or x < member)")
-        .where(F.least("x_size", "size") * 100 >= F.greatest("x_size", "size") * percent)
-        .select(F.least("x", "member").alias("a"), F.greatest("x", "member").alias("b"))
+        .where("x_component <> component and (component = largest or x_member < member)")
+        .where(_may_link("x_", "", percent))
+        .select(F.least("x_member", "member").alias("a"), F.greatest("x_member", "member").alias("b"))
     )
-    parts = _components(spark, links.union(compare.links(across)))
+    parts = _components(spark, links.union(_links(rows, distinct, across.distinct(), words, percent)))
 
     labels = distinct.select("set_key", "member").join(
         parts.withColumnRenamed("node", "member"), "member"
@@ -267,41 +296,39 @@ def _components(spark, links: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-class _Comparison:
-    """Compares the whole sets of candidate pairs."""
-
-    def __init__(self, rows: DataFrame, distinct: DataFrame, shared: DataFrame, words: int, percent: int):
-        spark = rows.sparkSession
-        self.distinct, self.percent = distinct, percent
-        wanted = distinct.join(shared.select("member").distinct(), "member", "left_semi")
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _pieces(batches):
-                sets = [x.view(np.int64) for x in shingle_sets(batch["text"], words)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["text_key"], pa.array(sets, pa.list_(pa.int64()))], names=["text_key", "held"]
-                )
-
-        path = scratch_path(spark, "compared-sets")
-        held = chosen_texts(rows, wanted).mapInArrow(read, "text_key binary, held array<long>")
-        held.join(wanted.select("text_key", "member"), "text_key").select("member", "held").write.parquet(path)
-        self.sets = spark.read.parquet(path)
-
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) that are alike enough."""
-        spark = pairs.sparkSession
-        seconds = self.distinct.select("member", "second")
-        likely = (
-            pairs.distinct()
-            .join(seconds.toDF("a", "a_second"), "a")
-            .join(seconds.toDF("b", "b_second"), "b")
-            .where(F.arrays_overlap("a_second", "b_second"))
-            .select("a", "b")
-        )
-        common = F.size(F.array_intersect("a_held", "b_held"))
-        every = F.size("a_held") + F.size("b_held") - common
-        path = scratch_path(spark, "similar-pairs")
-        likely.join(self.sets.toDF("a", "a_held"), "a").join(self.sets.toDF("b", "b_held"), "b").where(
-            common * 100 >= every * self.percent
-        ).select("a", "b").write.parquet(path)
-        return spark.read.parquet(path)
+def _links(rows: DataFrame, distinct: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that are alike enough, from comparing the whole sets of those that pass both orders."""
+    spark = pairs.sparkSession
+    likely_path, path = scratch_path(spark, "likely-pairs"), scratch_path(spark, "similar-pairs")
+    seconds = distinct.select("member", "second")
+    pairs.join(seconds.toDF("a", "a_second"), "a").join(seconds.toDF("b", "b_second"), "b").where(
+        F.arrays_overlap("a_second", "b_second")
+    ).select("a", "b").write.parquet(likely_path)
+    likely = spark.read.parquet(likely_path)
+    sets = _whole_sets(rows, distinct, likely, words)
+    common = F.size(F.array_intersect("a_held", "b_held"))
+    every = F.size("a_held") + F.size("b_held") - common
+    likely.join(sets.toDF("a", "a_held"), "a").join(sets.toDF("b", "b_held"), "b").where(
+        common * 100 >= every * percent
+    ).select("a", "b").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _whole_sets(rows: DataFrame, distinct: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """``member`` and ``held`` (all its shingles) of every text in ``pairs``."""
+    spark = rows.sparkSession
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _pieces(batches):
+            sets = [x.view(np.int64) for x in shingle_sets(batch["text"], words)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["text_key"], pa.array(sets, pa.list_(pa.int64()))], names=["text_key", "held"]
+            )
+
+    wanted_path, path = scratch_path(spark, "compared-texts"), scratch_path(spark, "compared-sets")
+    members = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "member")
+    distinct.select("member", "text_key").join(members, "member").write.parquet(wanted_path)
+    wanted = spark.read.parquet(wanted_path)
+    held = chosen_texts(rows, wanted).mapInArrow(read, "text_key binary, held array<long>")
+    held.join(wanted, "text_key").select("member", "held").write.parquet(path)
+    return spark.read.parquet(path)
