@@ -22,7 +22,7 @@ KINDS = ("email", "ip", "card", "phone", "account", "login", "secret")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9.]+")
-_ADDRESS = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
+_DOTTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _SPACED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://([^\s/@:]+:[^\s/@]+)@")
@@ -64,6 +64,18 @@ def valid_iban(account: str) -> bool:
     return int("".join(str(int(x, 36)) for x in moved)) % 97 == 1
 
 
+def _addresses(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Every four dotted numbers up to 255, however long the numbers around them are."""
+    for run in _DOTTED_NUMBERS.finditer(text, start, end):
+        numbers, at = run[0].split("."), run.start()
+        for i in range(0, len(numbers) - 3, 4):
+            four = numbers[i : i + 4]
+            size = sum(map(len, four)) + 3
+            if all(len(x.lstrip("0")) <= 3 and int(x.lstrip("0") or "0") <= 255 for x in four):
+                yield at, at + size
+            at += size + 1
+
+
 def find_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of everything found, sorted; ``kind`` is a place in ``KINDS``.
 
@@ -75,9 +87,7 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         if cue == "digit":
             if at >= address_end:
                 address_end = _DOTTED.match(text, at).end()
-                for m in _ADDRESS.finditer(text, at, address_end):
-                    if all(int(x) <= 255 for x in m.groups()):
-                        found.append((m.start(), 1, m.end()))
+                found += [(a, 1, b) for a, b in _addresses(text, at, address_end)]
             if at >= digits_end:
                 m = _SPACED_DIGITS.match(text, at)
                 digits_end = m.end()
