@@ -11,6 +11,10 @@ character before it.  A chunk's matrix holds the best score from each state at
 its start to each at its end; matrices are combined by adding and taking the
 greatest; and once the state at every cut is known, each chunk gives its ids by
 itself.
+
+A word's start is a cut that every path passes, so the search runs from a
+chunk's borders to the nearest one only, and the words between are encoded on
+their own.
 """
 
 from __future__ import annotations
@@ -23,15 +27,18 @@ import numpy as np
 SPACE = "▁"
 _FORBIDDEN = -np.inf
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+_WORD_START = re.compile(f"[^{SPACE}]{SPACE}")
 #: Words up to this length are merged directly and remembered; the search, whose
 #: time grows only with the length, reads longer ones each time they occur.
 _REMEMBERED = 48
+#: Words and pairs of pieces that a worker remembers: about 80 and 60 MB.
+MAX_WORDS, MAX_PAIRS = 400_000, 200_000
 
 
 class PieceModel:
     """The pieces of a SentencePiece byte-pair model, with encoding and decoding."""
 
-    def __init__(self, path: str, max_words: int = 700_000):
+    def __init__(self, path: str, max_words: int = MAX_WORDS, max_pairs: int = MAX_PAIRS):
         from sentencepiece import SentencePieceProcessor
 
         source = SentencePieceProcessor(model_file=path)
@@ -47,7 +54,7 @@ class PieceModel:
         self.by_word = not any(SPACE in x.lstrip(SPACE) for x in self.ids)
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
-        self.max_words = max_words
+        self.max_words, self.max_pairs = max_words, max_pairs
 
     def _merged(self, text: str) -> list[str]:
         """The pieces of a short text, merging the best pair (the first of equals) each time."""
@@ -68,7 +75,7 @@ class PieceModel:
         key = (left, right)
         found = self.apart.get(key)
         if found is None:
-            if len(self.apart) > 4 * self.max_words:
+            if len(self.apart) >= self.max_pairs:
                 self.apart.clear()
             found = self._merged(left + right) == ([left, right] if left else [right])
             self.apart[key] = found
@@ -98,8 +105,36 @@ class PieceModel:
                         break
         return last
 
+    def _pieces_to(self, text: str, state: tuple[int, int], end: int) -> list[str]:
+        """The pieces after ``state`` up to ``end``."""
+        last = self._reach(text, state, end)
+        pieces, at = [], end
+        while at > state[1]:
+            at, piece = last[at]
+            pieces.append(piece)
+        return pieces[::-1]
+
+    def _word_starts(self, text: str, low: int, high: int) -> tuple[int, int] | None:
+        """The first and last word start from ``low`` to ``high``, if words are independent."""
+        found = _WORD_START.search(text, max(low - 1, 0), high + 1) if self.by_word else None
+        if found is None:
+            return None
+        first = found.end() - 1
+        last = text.rfind(SPACE, first, high + 1)
+        while text[last - 1] == SPACE:
+            last -= 1
+        return first, last
+
     def transfer(self, text: str, entries: list[tuple[int, int]], exits: list[tuple[int, int]]) -> np.ndarray:
         """The best score from each entry state to each exit state: 0 or minus infinity."""
+        cuts = self._word_starts(text, max(j for _, j in entries), min(i for i, _ in exits))
+        if cuts:
+            first, last = cuts
+            into = [first in self._reach(text, entry, first) for entry in entries]
+            return np.where(np.array(into)[:, None], self._scores(text, [(last, last)], exits), _FORBIDDEN)
+        return self._scores(text, entries, exits)
+
+    def _scores(self, text: str, entries: list[tuple[int, int]], exits: list[tuple[int, int]]) -> np.ndarray:
         scores = np.full((len(entries), len(exits)), _FORBIDDEN)
         for row, entry in enumerate(entries):
             last = self._reach(text, entry, max(i for i, _ in exits))
@@ -121,35 +156,31 @@ class PieceModel:
 
     def path(self, text: str, entry: tuple[int, int], leave: tuple[int, int]) -> list[int]:
         """The ids after ``entry`` up to and including the piece ``leave``."""
-        last = self._reach(text, entry, leave[0])
-        pieces, at = [text[leave[0] : leave[1]]], leave[0]
-        while at > entry[1]:
-            at, piece = last[at]
-            pieces.append(piece)
-        return self._ids(pieces[::-1])
+        final = text[leave[0] : leave[1]]
+        cuts = self._word_starts(text, entry[1], leave[0])
+        if cuts is None:
+            return self._ids([*self._pieces_to(text, entry, leave[0]), final])
+        first, last = cuts
+        before = self._ids(self._pieces_to(text, entry, first))
+        after = self._ids([*self._pieces_to(text, (last, last), leave[0]), final])
+        return before + self.encode(text[first:last]).tolist() + after
 
     def _encode_word(self, word: str) -> bytes:
-        if len(word) <= _REMEMBERED:
-            return np.array(self._ids(self._merged(word)), "<i4").tobytes()
-        last = self._reach(word, (0, 0), len(word))
-        pieces, at = [], len(word)
-        while at:
-            at, piece = last[at]
-            pieces.append(piece)
-        return np.array(self._ids(pieces[::-1]), "<i4").tobytes()
+        pieces = self._merged(word) if len(word) <= _REMEMBERED else self._pieces_to(word, (0, 0), len(word))
+        return np.array(self._ids(pieces), "<i4").tobytes()
 
     def encode(self, prepared: str) -> np.ndarray:
         """The ids of a prepared text."""
         words = _WORD.findall(prepared) if self.by_word else [prepared] * bool(prepared)
         known = self.known
-        if len(known) > self.max_words:
-            known.clear()
         found = []
         for word in words:
             ids = known.get(word)
             if ids is None:
                 ids = self._encode_word(word)
                 if len(word) <= _REMEMBERED:
+                    if len(known) >= self.max_words:
+                        known.clear()
                     known[word] = ids
             found.append(ids)
         return np.frombuffer(b"".join(found), "<i4")

@@ -46,6 +46,16 @@ def encode_pieces(
     return short.union(long.select("doc_id", "text_key", "ids"))
 
 
+def spread_chunks(chunks: DataFrame) -> DataFrame:
+    """``chunks`` over several tasks for each core, however small they are.
+
+    Without a number of partitions, adaptive execution would give the chunks of
+    a few giant documents to one task, as they take little room and much time.
+    """
+    cores = chunks.sparkSession.sparkContext.defaultParallelism
+    return chunks.repartition(max(1, min(chunks.count(), 4 * cores)), "text_key", "chunk")
+
+
 def _lists(found: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
     values = np.concatenate([np.zeros(0, np.int32), *found]).astype(np.int32)
@@ -121,7 +131,7 @@ def _encode_long(rows: DataFrame, model_path: str, chunk_chars: int) -> DataFram
 
     path = scratch_path(spark, "text-chunks")
     distinct_texts(rows).mapInArrow(cut, _CHUNK).write.parquet(path)
-    chunks = spark.read.parquet(path).repartition("text_key", "chunk")
+    chunks = spread_chunks(spark.read.parquet(path))
     matrices = chunks.mapInArrow(transfer, "text_key binary, chunk int, scores array<array<double>>")
     settled = matrices.groupBy("text_key").applyInArrow(settle, "text_key binary, chunk int, enter int, leave int")
     traced = chunks.join(settled, ["text_key", "chunk"]).mapInArrow(trace, "text_key binary, chunk int, ids array<int>")
@@ -130,7 +140,11 @@ def _encode_long(rows: DataFrame, model_path: str, chunk_chars: int) -> DataFram
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``encoded`` with ``text`` (from ``ids``) in place of ``ids``; null ids give an empty text."""
+    """``encoded`` with ``text`` (from ``ids``) in place of ``ids``; null ids give an empty text.
+
+    A column ``text`` that is there already gives way.
+    """
+    encoded = encoded.drop("text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = worker_model(model_path)
