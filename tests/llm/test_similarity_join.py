@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradewind.llm import similarity_join
 from tradewind.llm.filters import build_filter, filter_blocks, may_hold
-from tradewind.llm.similarity_join import link_similar
+from tradewind.llm.similarity_join import least_unlike, link_similar, parity_bits
 
 
 def _template(n: int) -> list[tuple[int, str]]:
@@ -53,6 +53,16 @@ def test_sets_are_read_for_likely_pairs_only(spark, compared):
     assert compared["sets"] == 2
 
 
+def test_parity_bits_never_overstate_a_difference():
+    chosen = np.random.default_rng(4)
+    for _ in range(300):
+        members = np.unique(chosen.integers(0, 2**63, chosen.integers(2, 3000)).astype(np.uint64))
+        cut = chosen.integers(0, len(members), 2)
+        a, b = members[cut[0] // 8 :], members[: len(members) - cut[1] // 8]
+        unlike = len(np.setxor1d(a, b))
+        assert unlike / 8 <= least_unlike(parity_bits(a), parity_bits(b)) <= unlike
+
+
 @pytest.mark.parametrize("n", [0, 5, 200_000])
 def test_filter_holds_every_member(spark, n):
     hashes = spark.range(n).select(F.xxhash64("id").alias("h"))

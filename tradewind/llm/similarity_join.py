@@ -17,7 +17,9 @@ allows meet only at places that rule a link out, and are never paired.
 Components are needed, not all links.  Each text first meets only one of the
 smallest sets that share a shingle with it; what that links is one component,
 and only pairs between different components are compared afterwards.  Whole
-sets are read only for pairs that pass both orders.
+sets are read only for pairs that pass both orders and whose parity bits differ
+in few places: a set has one bit a member, which every member with that hash
+flips, so two sets have at least as many unlike members as unlike bits.
 """
 
 from __future__ import annotations
@@ -94,6 +96,21 @@ def _first_members(
     return found
 
 
+def parity_bits(held: np.ndarray) -> bytes:
+    """A power of two of bits, one a member at least; each says whether an odd number of members have its place."""
+    n_bits = 1 << max(6, (len(held) - 1).bit_length())
+    counts = np.bincount((held & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_unlike(a: bytes, b: bytes) -> int:
+    """A lower bound of the members that only one of two sets has."""
+    x, y = (np.frombuffer(bits, np.uint8) for bits in (a, b))
+    size = min(len(x), len(y))
+    folded = [np.bitwise_xor.reduce(z.reshape(-1, size), axis=0) for z in (x, y)]
+    return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
+
+
 def shared_shingles(distinct: DataFrame, percent: int) -> DataFrame:
     """``shingle``, ``member``, ``size``, ``place`` and ``pivot`` where a link may start.
 
@@ -205,20 +222,22 @@ def link_similar(
             for key, held in zip(batch["text_key"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
                 if len(held) >= least_size:
                     first, second = _first_members(held, common.value, percent)
-                    found.append((_digest(held), key, len(held), first.view(np.int64), second.astype(np.uint32).view(np.int32)))
-            columns = zip(*found, strict=True) if found else [[]] * 5
-            kinds = [pa.binary(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+                    found.append(
+                        (_digest(held), key, len(held), parity_bits(held), first.view(np.int64), second.astype(np.uint32).view(np.int32))
+                    )
+            columns = zip(*found, strict=True) if found else [[]] * 6
+            kinds = [pa.binary(), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(x), kind) for x, kind in zip(columns, kinds, strict=True)],
-                names=["set_key", "text_key", "size", "first", "second"],
+                names=["set_key", "text_key", "size", "parity", "first", "second"],
             )
 
     sets_once_path = scratch_path(spark, "distinct-shingle-sets")
     signed = rows.select("text_key", "text").mapInArrow(
-        sign, "set_key binary, text_key binary, size long, first array<long>, second array<int>"
+        sign, "set_key binary, text_key binary, size long, parity binary, first array<long>, second array<int>"
     )
     signed.groupBy("set_key").agg(
-        *[F.first(x).alias(x) for x in ("text_key", "size", "first", "second")]
+        *[F.first(x).alias(x) for x in ("text_key", "size", "parity", "first", "second")]
     ).withColumn("member", F.monotonically_increasing_id()).write.parquet(sets_once_path)
     distinct = spark.read.parquet(sets_once_path)
 
@@ -297,13 +316,21 @@ def _components(spark, links: DataFrame) -> DataFrame:
 
 
 def _links(rows: DataFrame, distinct: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that are alike enough, from comparing the whole sets of those that pass both orders."""
+    """The pairs (``a``, ``b``) that are alike enough, from comparing the whole sets of those that pass all filters."""
     spark = pairs.sparkSession
+
+    def drop_unlike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unlike = [least_unlike(*x) for x in zip(*(batch[x].to_pylist() for x in ("a_parity", "b_parity")), strict=True)]
+            sizes = batch["a_size"].to_numpy() + batch["b_size"].to_numpy()
+            few = np.array(unlike, np.int64) * (100 + percent) <= sizes * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(few))
+
     likely_path, path = scratch_path(spark, "likely-pairs"), scratch_path(spark, "similar-pairs")
-    seconds = distinct.select("member", "second")
-    pairs.join(seconds.toDF("a", "a_second"), "a").join(seconds.toDF("b", "b_second"), "b").where(
-        F.arrays_overlap("a_second", "b_second")
-    ).select("a", "b").write.parquet(likely_path)
+    ends = distinct.select("member", "size", "parity", "second")
+    a_end, b_end = (ends.toDF(x, f"{x}_size", f"{x}_parity", f"{x}_second") for x in "ab")
+    both = pairs.join(a_end, "a").join(b_end, "b").where(F.arrays_overlap("a_second", "b_second"))
+    both.drop("a_second", "b_second").mapInArrow(drop_unlike, pairs.select("a", "b").schema).write.parquet(likely_path)
     likely = spark.read.parquet(likely_path)
     sets = _whole_sets(rows, distinct, likely, words)
     common = F.size(F.array_intersect("a_held", "b_held"))
