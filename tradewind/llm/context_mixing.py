@@ -104,7 +104,8 @@ class Mixer:
             for k, slot in enumerate(slots):
                 both = self.table.take(slot, axis=0).astype(np.float32)
                 own = 1.0 if k < _LONG else again
-                zeros, ones = both[:, 0] - own * (1 - one), both[:, 1] - own * one
+                # Large counts may have been halved, so taking one out may leave less than none.
+                zeros, ones = np.maximum(both[:, 0] - own * (1 - one), 0), np.maximum(both[:, 1] - own * one, 0)
                 odds.append(np.log((ones + _EASE) / (zeros + _EASE)))
                 seen.append(_experience(zeros + ones))
             logit, gate = self._mixed(odds, seen)
