@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import sketches
-from tradewind.plans import clean_trades, lineitem, loading, reports
+from tradewind.plans import clean_trades, export_links, lineitem, loading, price_index, reported_totals, reports
 from tradewind.plans.record_queries import records, trades
 from tradewind.plans.requests import requested_reports as answer_requests
 from tradewind.plans.trade_totals import TradeTotals
@@ -113,6 +113,32 @@ def publish_clean_trades(spark: SparkSession, folder: str) -> DataFrame:
     return clean_trades.read_clean_trades(spark, path)
 
 
+def trade_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the yearly price index of every country and reads the table back."""
+    path = scratch_path(spark, "price-index")
+    price_index.trade_price_index(publish_clean_trades(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def trade_complexity(spark: SparkSession, folder: str) -> DataFrame:
+    """How demanding each country's exports are, and how demanding each code is to export."""
+    return export_links.trade_complexity(export_links.export_links(publish_clean_trades(spark, folder)))
+
+
+def related_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The five codes that the exporters of each code most often export too."""
+    return export_links.related_exports(export_links.export_links(publish_clean_trades(spark, folder)))
+
+
+def reconcile_reported_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Compares every reported total with its parts and sets those that disagree aside."""
+    path = scratch_path(spark, "reconciled-totals")
+    reported_totals.reconcile_reported_totals(records(spark, folder)).write.parquet(f"{path}/all")
+    reconciled = spark.read.parquet(f"{path}/all")
+    reported_totals.write_disagreements(reconciled, f"{path}/disagreements")
+    return reconciled
+
+
 def refresh_trade_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the totals of files that an earlier load committed, then adds all others."""
     lines = read_table(spark, folder, "trade_lines")

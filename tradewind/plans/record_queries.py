@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.functions.weight import lenient_weight, strict_weight
 from tradewind.operators import filters
-from tradewind.plans import reports, trade_analysis
+from tradewind.plans import price_checks, reports, trade_analysis
 from tradewind.plans.trades import records_as_trades
 from tradewind.sources.tables import read_table
 
@@ -175,6 +175,16 @@ def estimate_missing_weights(spark: SparkSession, folder: str) -> DataFrame:
     return trade_analysis.estimate_missing_weights(records(spark, folder))
 
 
+def flag_outlying_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Records priced far outside what their commodity code usually costs."""
+    return price_checks.flag_outlying_prices(records(spark, folder))
+
+
+def commodity_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual range of prices of every commodity code, estimated."""
+    return price_checks.commodity_price_quantiles(records(spark, folder))
+
+
 def cast_weight_lenient(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's weight as BIGINT; blank and bad values NULL."""
     return records(spark, folder).select("record_id", lenient_weight("weight_kg").alias("weight"))
