@@ -77,7 +77,7 @@ def test_no_query_evaluates_python(spark, sf001):
         "approx_commodity_counts", "approx_top_commodity", "approx_distinct_commodities_per_year",
         "cast_weight_strict",
     }
-    writers = {"load_trade_lines", "resume_trade_line_load", "publish_trades_by_year",
+    writers = {"load_trade_lines", "publish_trades_by_year",
                "render_report_lines", "parse_damaged_lineitem_lines"}
     for name in sorted(names - writers):
         for module in (record_queries, line_queries, folder_queries):

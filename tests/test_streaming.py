@@ -11,16 +11,15 @@ import datetime as dt
 
 from tradewind.operators.lines import lines_as_trades
 from tradewind.plans import reports
-from tradewind.plans.loading import TradeLineTable
+from tradewind.plans.loading import read_line_quality, read_loaded_lines, read_rejected_lines, read_table_trades
 from tradewind.schema import TRADE_LINES_SCHEMA
-from tradewind.streaming.line_stream import read_line_stream
-from tradewind.streaming.running_reports import (
-    heaviest_commodity_per_year_report,
-    line_quality_report,
-    top_country_report,
-    transactions_per_year_report,
+from tradewind.streaming import (
+    read_corrected_totals,
+    read_line_stream,
+    read_text_line_stream,
+    start_corrected_totals,
+    start_line_load,
 )
-from tradewind.streaming.stream_load import start_line_load
 
 
 def _t(day):
@@ -57,114 +56,70 @@ def _batch_trades(spark):
     return lines_as_trades(spark.createDataFrame(rows, TRADE_LINES_SCHEMA), on_bad="null")
 
 
-def test_running_reports_equal_the_batch_reports(spark, tmp_path):
-    landing = str(tmp_path / "landing")
-    per_year = transactions_per_year_report(spark, str(tmp_path / "per_year"))
-    top = top_country_report(spark, str(tmp_path / "top"))
-    heavy = heaviest_commodity_per_year_report(spark, str(tmp_path / "heavy"))
-    quality = line_quality_report(spark, str(tmp_path / "quality"))
-
-    def start_all(lines):
-        queries = [per_year.start(lines), top.start(lines), quality.start(lines)]
-        for query in queries:
-            query.awaitTermination()
-        heavy.compact()  # later batches are then read on top of the snapshot
-        return heavy.start(lines)
-
-    _land_and_run(spark, landing, start_all)
-    before = [tuple(r) for r in heavy.current().collect()]
-    assert heavy.compact() >= 0
-    assert [tuple(r) for r in heavy.current().collect()] == before
-    trades = _batch_trades(spark)
-    assert [tuple(r) for r in per_year.current().collect()] == [
-        tuple(r) for r in reports.transactions_per_year(trades).collect()
-    ]
-    assert [tuple(r) for r in per_year.current().collect()] == [("2014", 1), ("2015", 1), ("2016", 4)]
-    assert [tuple(r) for r in top.current().collect()] == [("Brazil", 3)]
-    assert sorted(tuple(r) for r in quality.current().collect()) == [
+def test_reports_of_a_streamed_table_equal_the_batch_reports(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    _land_and_run(spark, landing, lambda lines: start_line_load(lines, table))
+    # A restart with nothing new adds nothing.
+    start_line_load(read_line_stream(spark, landing), table).awaitTermination()
+    streamed, batch = read_table_trades(spark, table), _batch_trades(spark)
+    for report in (reports.transactions_per_year, reports.top_country, reports.heaviest_commodity_per_year):
+        assert [tuple(r) for r in report(streamed).collect()] == [tuple(r) for r in report(batch).collect()]
+    assert [tuple(r) for r in reports.transactions_per_year(streamed).collect()] == [("2014", 1), ("2015", 1), ("2016", 4)]
+    assert [tuple(r) for r in reports.top_country(streamed).collect()] == [("Brazil", 3)]
+    assert sorted(tuple(r) for r in read_line_quality(spark, table).collect()) == [
         ("f/1.txt", 3, 2, 0, 1), ("f/2.txt", 2, 1, 1, 0), ("f/3.txt", 2, 2, 0, 0),
     ]
-    assert [tuple(r) for r in heavy.current().collect()] == [
-        ("2014", "Soy", 1), ("2015", "", 0), ("2016", "Copper", 600),
+    assert sorted((r.source_file, r.line_no, r.weight) for r in read_loaded_lines(spark, table).collect()) == [
+        ("f/1.txt", 1, 300), ("f/1.txt", 2, 300), ("f/2.txt", 1, 400), ("f/3.txt", 1, 1), ("f/3.txt", 2, None),
     ]
-
-
-def test_stream_load_equals_batch_load(spark, tmp_path):
-    landing = str(tmp_path / "landing")
-    table_path = str(tmp_path / "table")
-    checkpoint = str(tmp_path / "checkpoint")
-    _land_and_run(spark, landing, lambda lines: start_line_load(spark, lines, table_path, checkpoint))
-    # A restart with nothing new adds nothing.
-    start_line_load(spark, read_line_stream(spark, landing), table_path, checkpoint).awaitTermination()
-    table = TradeLineTable(spark, table_path)
-    got = sorted((r.source_file, r.line_no, r.weight) for r in table.rows().collect())
-    assert got == [("f/1.txt", 1, 300), ("f/1.txt", 2, 300), ("f/2.txt", 1, 400),
-                   ("f/3.txt", 1, 1), ("f/3.txt", 2, None)]
-    assert sorted((r.source_file, r.line_no, r.reason) for r in table.quarantine().collect()) == [
+    assert sorted((r.source_file, r.line_no, r.reason) for r in read_rejected_lines(spark, table).collect()) == [
         ("f/1.txt", 3, "bad_weight"), ("f/2.txt", 2, "field_count"),
     ]
 
 
-def test_stream_run_ids_do_not_collide():
-    from tradewind.streaming.stream_load import stream_run_base
-
-    a, b = stream_run_base("s3://x/ckpt-a"), stream_run_base("s3://x/ckpt-b")
-    assert a != b and min(a, b) >= 2**32
-    assert stream_run_base("s3://x/ckpt-a/") == a
-
+def test_late_lines_and_copies_count_once(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    late = ("f/7.txt", 1, _t(7), "Chile;2016;x;Copper;x;x;3;x;x;x")
+    new = ("f/10.txt", 1, _t(10), "Chile;2016;x;Copper;x;x;4;x;x;x")
+    for i, line in enumerate((new, late, late, new)):
+        spark.createDataFrame([line], TRADE_LINES_SCHEMA).write.parquet(f"{landing}/{i}")
+        start_line_load(read_line_stream(spark, landing), table).awaitTermination()
+    assert [tuple(r) for r in reports.transactions_per_year(read_table_trades(spark, table)).collect()] == [("2016", 2)]
 
 
-def test_running_report_over_landed_text_files(spark, tmp_path):
+def test_landed_text_files_are_read_once(spark, tmp_path):
     from tests.conftest import write_text
-    from tradewind.sources.landed import read_landed_lines
-    from tradewind.streaming.line_stream import read_text_line_stream
+    from tradewind.streaming.stream_load import start_append
 
-    landing = tmp_path / "text"
-    report = heaviest_commodity_per_year_report(spark, str(tmp_path / "heavy"), dedup=False)
+    landing, table = tmp_path / "text", str(tmp_path / "table")
     for i, wave in enumerate(WAVES):
-        text = "".join(value + "\n" for _, _, _, value in wave)
-        write_text(landing / f"wave-{i}", "lines.txt", text)
-        report.start(read_text_line_stream(spark, str(landing))).awaitTermination()
-    # A restart with no new files reads nothing again.
-    report.start(read_text_line_stream(spark, str(landing))).awaitTermination()
-    batch = reports.heaviest_commodity_per_year(
-        lines_as_trades(read_landed_lines(spark, str(landing)), on_bad="null")
-    )
-    assert [tuple(r) for r in report.current().collect()] == [tuple(r) for r in batch.collect()]
+        write_text(landing / f"wave-{i}", "lines.txt", "".join(value + "\n" for _, _, _, value in wave))
+        start_append(read_text_line_stream(spark, str(landing)), table, "lines").awaitTermination()
+    start_append(read_text_line_stream(spark, str(landing)), table, "lines").awaitTermination()
+    found = sorted(r.value for r in spark.read.parquet(f"{table}/lines").collect())
+    assert found == sorted(value for wave in WAVES for *_, value in wave)
+
+
+# Staged records made up for the test: country, year, code, flow, value, weight, day staged.
+RECORDS = [
+    [(1, "Peru", "2016", "01", "Export", "100", "9007199254740993", 2), (2, "Peru", "2016", "02", "Export", "50", "x", 2)],
+    [(3, "Peru", "2016", "01", "Export", "30", "7", 3), (4, "Peru", "2016", "02", "Export", "999", "9", 1)],
+    [(5, "Peru", "2016", "02", "Export", "", None, 4), (6, "Peru", "2016", "TOTAL", "Export", "80", "7", 4),
+     (7, None, "2016", "01", "Export", "n/a", "", 4)],
+]
 
 
-def test_late_lines_and_copies_count_once(spark, tmp_path):
-    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
-    report = transactions_per_year_report(spark, str(tmp_path / "report"))
-    late = ("f/7.txt", 1, _t(7), "Chile;2016;x;Copper;x;x;3;x;x;x")
-    new = ("f/10.txt", 1, _t(10), "Chile;2016;x;Copper;x;x;4;x;x;x")
-    for i, line in enumerate((new, late, late, new)):
-        spark.createDataFrame([line], TRADE_LINES_SCHEMA).write.parquet(f"{landing}/{i}")
-        report.start(read_line_stream(spark, landing)).awaitTermination()
-        start_line_load(
-            spark, read_line_stream(spark, landing), table, str(tmp_path / "checkpoint")
-        ).awaitTermination()
-    assert [tuple(r) for r in report.current().collect()] == [("2016", 2)]
-    assert TradeLineTable(spark, table).rows().count() == 2
-    # A stream on a new checkpoint reads everything again and adds nothing.
-    start_line_load(
-        spark, read_line_stream(spark, landing), table, str(tmp_path / "checkpoint-2")
-    ).awaitTermination()
-    assert TradeLineTable(spark, table).rows().count() == 2
-    # A batch load adds the lines of a file that the stream had in part only.
-    more = ("f/7.txt", 2, _t(7), "Peru;2016;x;Fish;x;x;5;x;x;x")
-    TradeLineTable(spark, table).load(spark.createDataFrame([late, more], TRADE_LINES_SCHEMA))
-    assert TradeLineTable(spark, table).rows().count() == 3
-
-
-def test_a_half_written_batch_is_left_out(spark, tmp_path):
-    report = transactions_per_year_report(spark, str(tmp_path / "report"))
-    rows = spark.createDataFrame([("2015", 1)], "year string, transactions long")
-    rows.write.parquet(f"{report.updates_path}/batch_id=0")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{report.updates_path}/batch_id=1"
-    )
-    assert report.compact() == 0
-    assert [tuple(r) for r in report.current().collect()] == [("2015", 1)]
-    rows.write.mode("overwrite").parquet(f"{report.updates_path}/batch_id=1")
-    assert [tuple(r) for r in report.current().collect()] == [("2015", 2)]
+def test_totals_fall_when_records_are_corrected(spark, tmp_path):
+    staging, table = str(tmp_path / "staging"), str(tmp_path / "table")
+    schema = "record_id bigint, country string, year string, comm_code string, flow string, trade_usd string, weight_kg string, loaded_at timestamp"
+    seen = []
+    for i, wave in enumerate(RECORDS):
+        spark.createDataFrame([(*r[:-1], _t(r[-1])) for r in wave], schema).write.parquet(f"{staging}/{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(staging)
+        start_corrected_totals(stream, table).awaitTermination()
+        seen.append(sorted(tuple(r) for r in read_corrected_totals(spark, table).collect()))
+    assert seen == [
+        [("Peru", "2016", "Export", 2, 0, 150, 9007199254740993)],
+        [("Peru", "2016", "Export", 2, 2, 80, 7)],
+        [("", "2016", "Export", 1, 0, None, None), ("Peru", "2016", "Export", 2, 3, 30, 7)],
+    ]

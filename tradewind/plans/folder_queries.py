@@ -86,17 +86,7 @@ def load_trade_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "trade_lines")
     loading.load_trade_lines(spark, lines, table_path)
     loading.load_trade_lines(spark, lines, table_path)
-    return loading.TradeLineTable(spark, table_path).rows()
-
-
-def resume_trade_line_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads the files the stored ingest log has not committed."""
-    return loading.resume_trade_line_load(
-        spark,
-        read_table(spark, folder, "trade_lines"),
-        read_table(spark, folder, "ingest_log"),
-        scratch_path(spark, "trade-line-table"),
-    )
+    return loading.read_loaded_lines(spark, table_path)
 
 
 def publish_trades_by_year(spark: SparkSession, folder: str) -> DataFrame:

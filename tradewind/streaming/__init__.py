@@ -1,17 +1,13 @@
-"""Continuous loading and continuously updated reports over landed lines."""
+"""Continuous loading of landed lines, and totals that follow corrected records."""
 
-from tradewind.streaming.line_stream import (
-    LineLog,
-    read_line_stream,
-    read_text_line_stream,
-)
-from tradewind.streaming.running_reports import RunningReport
+from tradewind.streaming.corrected_totals import read_corrected_totals, start_corrected_totals
+from tradewind.streaming.line_stream import read_line_stream, read_text_line_stream
 from tradewind.streaming.stream_load import start_line_load
 
 __all__ = [
-    "RunningReport",
-    "LineLog",
+    "read_corrected_totals",
     "read_line_stream",
     "read_text_line_stream",
+    "start_corrected_totals",
     "start_line_load",
 ]
