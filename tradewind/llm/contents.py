@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.filters import build_filter, may_hold
 
+#: Texts that a task works on at once.
+_TEXTS = 500
+
 
 def text_key(text: Column) -> Column:
     """The first 16 bytes of a text's SHA-256; a null text has the empty text's key."""
@@ -18,6 +21,13 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.substring(digest, 1, 32))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``_TEXTS``, as working on texts takes several times their memory."""
+    for batch in batches:
+        for start in range(0, max(1, batch.num_rows), _TEXTS):
+            yield batch.slice(start, _TEXTS)
+
+
 def distinct_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``text_key``, ``text`` and ``copies`` for every different text.
 

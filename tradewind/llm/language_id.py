@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradewind.llm.contents import small_batches
 from tradewind.llm.recurrent_tagger import Tagger, train
 
 UNKNOWN = "und"
@@ -65,7 +66,7 @@ def identify_languages(docs: DataFrame, model: Tagger | None, text_col: str = "t
     given = docs.drop("lang_pred", "score")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             has_letter = batch.column(batch.num_columns - 1).to_pylist()
             texts = batch.column(at).to_pylist()
             texts = [x.encode() if known else b"" for x, known in zip(texts, has_letter, strict=True)]

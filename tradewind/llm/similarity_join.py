@@ -32,25 +32,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.llm.components import connected_components
-from tradewind.llm.contents import chosen_texts, text_key
+from tradewind.llm.contents import chosen_texts, small_batches, text_key
 from tradewind.llm.words import SPACED, find_words, scrambled, span_hashes, text_bytes, window_hashes
 from tradewind.session import scratch_path
 
 #: Shingles that the orders treat as common: this many at most, seen this often.
 MAX_COMMON, LEAST_COMMON = 1 << 17, 8
-_LOCAL_BLOCK, _LOCAL_COMMON = 1 << 22, 1 << 14
-#: Texts whose words are in memory at once.
-_TEXTS = 500
+_LOCAL_BLOCK, _LOCAL_COMMON = 1 << 20, 1 << 14
 _ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in small batches, as hashes of words take several times the memory of the text."""
-    for batch in batches:
-        for start in range(0, max(1, batch.num_rows), _TEXTS):
-            yield batch.slice(start, _TEXTS)
-
-
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
@@ -172,7 +163,7 @@ def link_similar(
             return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(kinds))
 
         kinds = None
-        for batch in _pieces(batches):
+        for batch in small_batches(batches):
             kinds = kinds or [
                 batch.schema.field("doc_id"), batch.schema.field("text_key"),
                 pa.field("set_key", pa.binary()), pa.field("n_shingles", pa.int64()),
@@ -217,7 +208,7 @@ def link_similar(
     least_size = -(-percent // (100 - percent)) if percent < 100 else 1 << 62
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
+        for batch in small_batches(batches):
             found = []
             for key, held in zip(batch["text_key"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
                 if len(held) >= least_size:
@@ -346,7 +337,7 @@ def _whole_sets(rows: DataFrame, distinct: DataFrame, pairs: DataFrame, words: i
     spark = rows.sparkSession
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
+        for batch in small_batches(batches):
             sets = [x.view(np.int64) for x in shingle_sets(batch["text"], words)]
             yield pa.RecordBatch.from_arrays(
                 [batch["text_key"], pa.array(sets, pa.list_(pa.int64()))], names=["text_key", "held"]

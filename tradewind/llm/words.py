@@ -7,7 +7,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-_BLOCK = 1 << 21
+#: Bytes hashed at a time; several arrays of eight times that are in memory.
+_BLOCK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
