@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from urllib.parse import unquote
 
-from tradewind.sources.landed import read_landed_lines, write_landed_lines
+from tradewind.sources.landed import PART_LINES, lines_by_file, read_landed_lines, write_landed_lines
 
 T = dt.datetime(2024, 1, 1)
 
@@ -40,6 +40,14 @@ def test_compressed_landing(spark, tmp_path):
     assert values == sorted({v for _, _, _, v in ROWS})
 
 
+def test_lines_are_shuffled_once(spark):
+    numbers = spark.range(0, 40 * PART_LINES, PART_LINES // 4).selectExpr("'a' as source_file", "id as line_no", "string(id) as value")
+    found = lines_by_file(numbers.union(numbers))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    parts = [[int(r.value) for r in part] for part in found.rdd.glom().collect() if part]
+    assert sorted(sum(parts, [])) == [r.line_no for r in numbers.collect()] and all(part == sorted(part) for part in parts)
+
+
 def test_write_reports_one_folder_each(spark, tmp_path):
     import os
 

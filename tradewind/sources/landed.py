@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tradewind.functions.fields import split_fields
 from tradewind.operators.lines import drop_header_lines, lines_as_trades
 
+#: Lines of one source that a task writes together.
+PART_LINES = 1 << 18
+
 
 def read_landed_lines(
     spark: SparkSession,
@@ -50,24 +53,31 @@ def read_delimited(
     return lines.select(split_fields("value", sep).alias("fields"))
 
 
-def write_landed_lines(
-    lines: DataFrame, path: str, compression: str | None = None
-) -> None:
-    """Writes ``(source_file, line_no, value)`` rows as one text file per source.
+def lines_by_file(lines: DataFrame) -> DataFrame:
+    """``(source_file, value)`` of every distinct line, in line order within a source.
 
-    One line per distinct ``(source_file, line_no)``, in line order.  Each
-    source lands in its own folder below ``path``; the ``rebalance`` hint lets
-    adaptive execution split a very large source over several part files
-    instead of one task.
+    Lines are dealt by source and by range of line numbers, so a large source is
+    spread over many tasks.  Copies of a line meet there too, so that every line
+    is shuffled once.
     """
-    by_file = (
-        lines.select("source_file", "line_no", "value")
+    return (
+        lines.select("source_file", "line_no", "value", F.floor(F.col("line_no") / PART_LINES).alias("part"))
+        .repartition("source_file", "part")
         .distinct()
-        .hint("rebalance", "source_file")
         .sortWithinPartitions("source_file", "line_no")
         .select("source_file", "value")
     )
-    writer = by_file.write.partitionBy("source_file").option("lineSep", "\n")
+
+
+def write_landed_lines(
+    lines: DataFrame, path: str, compression: str | None = None
+) -> None:
+    """Writes ``(source_file, line_no, value)`` rows as text files, a folder per source.
+
+    One line per distinct ``(source_file, line_no)``, in line order.  A very
+    large source has several part files.
+    """
+    writer = lines_by_file(lines).write.partitionBy("source_file").option("lineSep", "\n")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
