@@ -123,3 +123,16 @@ def test_totals_fall_when_records_are_corrected(spark, tmp_path):
         [("Peru", "2016", "Export", 2, 2, 80, 7)],
         [("", "2016", "Export", 1, 0, None, None), ("Peru", "2016", "Export", 2, 3, 30, 7)],
     ]
+
+
+def test_a_batch_changes_each_total_once(spark, tmp_path):
+    staging, table = str(tmp_path / "staging"), str(tmp_path / "table")
+    rows = spark.range(600).selectExpr(
+        "id as record_id", "'Peru' as country", "'2016' as year", "cast(id % 300 as string) as comm_code", "'Export' as flow",
+        "'2' as trade_usd", "cast(id as string) as weight_kg", "timestamp_micros(id) as loaded_at",
+    )
+    rows.write.parquet(staging)
+    start_corrected_totals(spark.readStream.schema(rows.schema).parquet(staging), table).awaitTermination()
+    assert spark.read.parquet(f"{table}/changes").count() == 1
+    found = [tuple(r) for r in read_corrected_totals(spark, table).collect()]
+    assert found == [("Peru", "2016", "Export", 300, 300, 600, sum(range(300, 600)))]

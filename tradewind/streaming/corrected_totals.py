@@ -1,10 +1,10 @@
 """Trade totals that fall as well as rise, as records are corrected.
 
 A record corrects those staged before it with the same country, year, commodity
-code and flow.  Spark keeps the record in force of every such key as the state of
-a stream.  Each micro-batch appends what it changes in the totals: the new
-record's values, less those of the record that it replaces.  The totals are the
-sums of all changes.
+code and flow.  For every country, year and flow, Spark keeps the records in force,
+one for each commodity code, as the state of a stream.  Each micro-batch appends
+what it changes in the totals: the new records' values, less those of the records
+that they replace.  The totals are the sums of all changes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -24,29 +24,32 @@ from tradewind.streaming.stream_load import start_append
 KEYS = ["country", "year", "flow"]
 _SUMS = ["records", "corrected", "total_usd", "usd_values", "total_weight", "weight_values"]
 CHANGES_SCHEMA = ", ".join([f"{x} string" for x in KEYS] + [f"{x} bigint" for x in _SUMS])
-_STATE = "staged_us long, record_id long, usd long, weight long"
-
-
-def _values(usd, weight) -> list[int]:
-    """The usable values and their number, for sums that are null without any."""
-    return [x for value in (usd, weight) for x in ((0, 0) if pd.isna(value) else (int(value), 1))]
+_VALUES = _SUMS[2:]
+_RECORD = ["comm_code", "staged_us", "record_id", *_VALUES]
+_STATE = "comm_code array<string>, " + ", ".join(f"{x} array<long>" for x in _RECORD[1:])
 
 
 def _change(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """What the new records of one key change in its totals."""
-    best = state.get if state.exists else None
-    before, n = best, 0
+    """What the new records of one country, year and flow change in its totals."""
+    in_force = {code: record for code, *record in zip(*state.get, strict=True)} if state.exists else {}
+    before, n, changes = len(in_force), 0, [0] * len(_VALUES)
     for batch in batches:
         n += len(batch)
-        for row in batch.itertuples(index=False):
-            if best is None or (row.staged_us, row.record_id) > best[:2]:
-                best = tuple(None if pd.isna(x) else int(x) for x in (row.staged_us, row.record_id, row.usd, row.weight))
-    state.update(best)
-    old = _values(*before[2:]) if before else [0, 0, 0, 0]
-    changes = [new - x for new, x in zip(_values(*best[2:]), old, strict=True)]
-    first = before is None
-    country, year, flow, _ = key
-    yield pd.DataFrame([[country, year, flow, int(first), n - first, *changes]], columns=[*KEYS, *_SUMS])
+        for code, *record in zip(*(batch[x].tolist() for x in _RECORD), strict=True):
+            old = in_force.get(code)
+            if old is None or record[:2] > old[:2]:
+                in_force[code] = record
+                gone = old[2:] if old else [0] * len(_VALUES)
+                changes = [x + new - less for x, new, less in zip(changes, record[2:], gone, strict=True)]
+    state.update((list(in_force), *map(list, zip(*in_force.values(), strict=True))))
+    first = len(in_force) - before
+    yield pd.DataFrame([[*key, first, n - first, *changes]], columns=[*KEYS, *_SUMS])
+
+
+def _value(raw: str, name: str) -> list[Column]:
+    """A usable value and a one, or else two zeros, for sums that are null without any."""
+    value = lenient_weight(raw)
+    return [F.coalesce(value, F.lit(0)).alias(f"total_{name}"), value.isNotNull().cast("long").alias(f"{name}_values")]
 
 
 def start_corrected_totals(records: DataFrame, table_path: str, available_now: bool = True) -> StreamingQuery:
@@ -58,13 +61,13 @@ def start_corrected_totals(records: DataFrame, table_path: str, available_now: b
     texts = [F.coalesce(x, F.lit("")).alias(x) for x in (*KEYS, "comm_code")]
     typed = records.select(
         *texts,
-        F.unix_micros("loaded_at").alias("staged_us"),
+        # A record without a time comes before all others.
+        F.coalesce(F.unix_micros("loaded_at"), F.lit(-(2**63))).alias("staged_us"),
         "record_id",
-        # As text, since pandas would round large numbers in a column with nulls.
-        lenient_weight("trade_usd").cast("string").alias("usd"),
-        lenient_weight("weight_kg").cast("string").alias("weight"),
+        *_value("trade_usd", "usd"),
+        *_value("weight_kg", "weight"),
     ).where(F.col("comm_code") != ALL_COMMODITIES_CODE)
-    changes = typed.groupBy(*KEYS, "comm_code").applyInPandasWithState(
+    changes = typed.groupBy(*KEYS).applyInPandasWithState(
         _change, CHANGES_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout
     )
     return start_append(changes, table_path, "changes", available_now)
