@@ -76,3 +76,38 @@ def test_filter_holds_every_member(spark, n):
 def test_driver_gets_blocks_not_members(spark):
     low = spark.range(300_000).select(F.col("id").alias("low"))
     assert filter_blocks(low).count() == 10
+
+
+def _versions_of_one_text(n: int) -> list[tuple[int, str]]:
+    """Invented versions of 400 made-up words: one as it was, the others with three to eight words changed in each."""
+    chosen = np.random.default_rng(7)
+    rows = [(0, " ".join(f"w{j}" for j in range(400)))]
+    for i in range(1, n):
+        words = [f"w{j}" for j in range(400)]
+        for j in chosen.choice(400, chosen.integers(3, 9), replace=False):
+            words[j] = f"own{i}x{j}"
+        rows.append((i, " ".join(words)))
+    return rows
+
+
+def _components_of_all_pairs(rows: list[tuple[int, str]], words: int, percent: int) -> dict[int, int]:
+    sets = []
+    for _, text in rows:
+        found = text.split()
+        sets.append({tuple(found[i : i + words]) for i in range(len(found) - words + 1)})
+    lowest = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and lowest[a] != lowest[b]:
+                low, high = sorted((lowest[a], lowest[b]))
+                lowest = [low if x == high else x for x in lowest]
+    return {rows[i][0]: rows[x][0] for i, x in enumerate(lowest)}
+
+
+def test_versions_of_one_text_are_joined_by_their_differences(spark, compared):
+    rows = _versions_of_one_text(300)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in link_similar(docs, words=3, percent=90).collect()}
+    assert found == _components_of_all_pairs(rows, 3, 90)
+    assert 1 < len(set(found.values())) < 300
+    assert compared["pairs"] <= 4 * len(rows)
