@@ -111,3 +111,16 @@ def test_versions_of_one_text_are_joined_by_their_differences(spark, compared):
     assert found == _components_of_all_pairs(rows, 3, 90)
     assert 1 < len(set(found.values())) < 300
     assert compared["pairs"] <= 4 * len(rows)
+
+
+def test_texts_that_share_phrases_by_chance_are_not_paired(spark, compared):
+    """Each of 400 made-up phrases is in 20 of 200 texts, but in one text of a partition at most."""
+    rows = []
+    for i in range(200):
+        part, place = divmod(i, 5)
+        phrases = [q for q in range(place, 400, 5) if (q // 5 + part) % 2 == 0]
+        rows.append((i, " ".join(f"a{q} b{q} c{q} " + " ".join(f"own{i}x{q}x{j}" for j in range(4)) for q in phrases)))
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 40), "doc_id long, text string")
+    found = link_similar(docs, words=3, percent=90)
+    assert found.where("component_id = doc_id").count() == 200
+    assert compared["pairs"] == 0
