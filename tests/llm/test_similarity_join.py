@@ -124,3 +124,12 @@ def test_texts_that_share_phrases_by_chance_are_not_paired(spark, compared):
     found = link_similar(docs, words=3, percent=90)
     assert found.where("component_id = doc_id").count() == 200
     assert compared["pairs"] == 0
+
+
+def test_texts_reach_python_in_small_batches(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, during = spark.conf.get(setting), []
+    links = similarity_join._links
+    monkeypatch.setattr(similarity_join, "_links", lambda *x: during.append(spark.conf.get(setting)) or links(*x))
+    link_similar(spark.createDataFrame(_template(3), "doc_id long, text string"))
+    assert {int(x) for x in during} == {500} and spark.conf.get(setting) == before
