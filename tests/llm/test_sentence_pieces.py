@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from tradewind.llm.piece_encoding import PieceModel, prepare
@@ -53,3 +54,21 @@ def test_decoding_takes_the_place_of_a_text_column(path, spark):
     assert [tuple(r) for r in decode_pieces(rows, path).collect()] == [(1, "")]
     assert decode_pieces(rows.where("false"), path).count() == 0
     assert encode_pieces(rows.where("false"), path).count() == 0
+
+
+def test_a_new_word_is_merged_once_for_all_texts(path, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    library, model = SentencePieceProcessor(model_file=path), PieceModel(path)
+    merged, merge = [], model._merge_words
+
+    def count(words, length):
+        merged.extend(words.to_pylist())
+        return merge(words, length)
+
+    monkeypatch.setattr(model, "_merge_words", count)
+    texts = ["", " ", *(_odd_text(i, 50) for i in range(40)), "a▁b  c", "\u0000 \U0001f6a2雪"]
+    for _ in range(2):
+        found = model.encode_all(pa.array([prepare(x) for x in texts], pa.string()))
+        assert found.to_pylist() == [library.encode(x) for x in texts]
+    assert len(merged) == len(set(merged)) > 0
